@@ -42,7 +42,7 @@ class TableStore:
     def read(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = spark.read
         if schema is not None:
-            reader = reader.schema(schema)
+            return reader.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
         return reader.parquet(self.path(name))
 
     def exists(self, spark: SparkSession, name: str) -> bool:
@@ -58,7 +58,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return df.sparkSession.read.parquet(self.path(name))
+        written = df.sparkSession.read.schema(df.schema).parquet(self.path(name))
+        return written.select(*df.columns)
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
