@@ -236,3 +236,200 @@ def recent_runs(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ten most recent task runs by completion time, unfinished runs first."""
     (log,) = inputs(spark, tables_dir, "run_log")
     return recent_runs_op(log, n)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what each job returns; the tests compare the jobs with them.
+
+_REAL_DATE = ("try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE)")
+
+_DAILY_CTE = f"""
+WITH d AS (
+  SELECT site_code, dt AS date, avg(co2_emission) AS value
+  FROM (SELECT site_code, {_REAL_DATE} AS dt, co2_emission FROM co2_harmonized
+        WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL)
+  WHERE dt IS NOT NULL GROUP BY site_code, dt)
+"""
+
+MONTHLY_STATS_SQL = """
+SELECT site_code, year, month, avg(co2_emission) AS avg_co2, max(co2_emission) AS max_co2,
+       min(co2_emission) AS min_co2, count(*) AS n_rows
+FROM co2_harmonized GROUP BY site_code, year, month
+"""
+
+ROW_COUNT_SQL = """
+SELECT site_code, CAST(sum(s) AS BIGINT) AS staging_rows, CAST(sum(h) AS BIGINT) AS harmonized_rows
+FROM (SELECT site_code, 1 AS s, 0 AS h FROM co2_staging
+      UNION ALL SELECT site_code, 0, 1 FROM co2_harmonized)
+GROUP BY site_code
+"""
+
+CONSISTENCY_REPORT_SQL = f"""
+WITH per_site AS (
+  SELECT site_code, count(*) AS total_rows,
+    count(*) FILTER (WHERE year IS NULL OR month IS NULL OR day IS NULL) AS null_key_rows,
+    count(*) FILTER (WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+                     AND {_REAL_DATE} IS NULL) AS impossible_date_rows,
+    count(*) FILTER (WHERE co2_emission IS NULL) AS null_measure_rows,
+    count(*) FILTER (WHERE co2_emission = 0) AS zero_measure_rows
+  FROM co2_staging GROUP BY site_code),
+keys AS (
+  SELECT site_code, count(*) - count(DISTINCT (year, month, day)) AS repeated_key_rows
+  FROM co2_staging WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+  GROUP BY site_code),
+dist AS (SELECT site_code, count(*) AS n FROM (SELECT DISTINCT * FROM co2_staging) GROUP BY site_code)
+SELECT p.site_code, p.total_rows, p.null_key_rows, p.impossible_date_rows, p.null_measure_rows,
+       CAST(coalesce(k.repeated_key_rows, 0) AS BIGINT) AS repeated_key_rows,
+       p.total_rows - d.n AS duplicate_rows, p.zero_measure_rows
+FROM per_site p LEFT JOIN keys k USING (site_code) LEFT JOIN dist d USING (site_code)
+"""
+
+LONG_TERM_TREND_SQL = _DAILY_CTE + """
+, a AS (SELECT site_code, CAST(year(date) AS INTEGER) AS year, avg(value) AS annual_mean,
+               count(*) AS n_days FROM d WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT a.site_code, a.year, a.annual_mean, a.n_days, a.annual_mean - p.annual_mean AS change_from_prev,
+       regr_slope(a.annual_mean, a.year) OVER (PARTITION BY a.site_code) AS slope_per_year
+FROM a LEFT JOIN a p ON p.site_code = a.site_code AND p.year = a.year - 1
+"""
+
+DAILY_PERCENT_CHANGE_SQL = _DAILY_CTE + """
+SELECT a.site_code, a.date, a.value, b.value AS prev_value,
+       CASE WHEN b.value = 0 THEN NULL ELSE (a.value - b.value) / b.value * 100 END AS pct_change
+FROM d a LEFT JOIN d b ON a.site_code = b.site_code AND b.date = a.date - 1
+"""
+
+WEEKLY_PERCENT_CHANGE_SQL = _DAILY_CTE + """
+SELECT a.site_code, a.date, a.value, b.value AS week_ago_value,
+       CASE WHEN b.value = 0 THEN NULL ELSE (a.value - b.value) / b.value * 100 END AS pct_change
+FROM d a LEFT JOIN d b ON a.site_code = b.site_code AND b.date = a.date - 7
+"""
+
+DAILY_CHANGE_SQL = _DAILY_CTE + """
+SELECT a.site_code, a.date, a.value AS co2_ppm, a.value - b.value AS daily_change
+FROM d a LEFT JOIN d b ON a.site_code = b.site_code AND b.date = a.date - 1
+"""
+
+DAILY_PERCENT_CHANGE_OBSERVED_SQL = _DAILY_CTE + """
+SELECT site_code, date, value, lag(date) OVER w AS prev_date, lag(value) OVER w AS prev_value,
+       CASE WHEN lag(value) OVER w = 0 THEN NULL
+            ELSE (value - lag(value) OVER w) / lag(value) OVER w * 100 END AS pct_change
+FROM d WINDOW w AS (PARTITION BY site_code ORDER BY date)
+"""
+
+RECENT_RUNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY completed_time DESC NULLS FIRST, run_id) AS INTEGER) AS rank, *
+FROM run_log ORDER BY completed_time DESC NULLS FIRST, run_id LIMIT 10
+"""
+
+_WINNER_ORDER = "load_id DESC, co2_emission DESC NULLS LAST, decimal_date DESC NULLS LAST"
+_PPM_CASE = """CASE lower(replace(trim(unit), 'μ', 'µ'))
+  WHEN 'ppm' THEN 1.0 WHEN 'ppb' THEN 0.001 WHEN 'ppt' THEN 0.000001
+  WHEN 'µmol/mol' THEN 1.0 WHEN 'umol/mol' THEN 1.0 WHEN 'mol/mol' THEN 1000000.0
+  WHEN '%' THEN 10000.0 WHEN 'percent' THEN 10000.0 END"""
+
+CLEAN_MONTHLY_STATS_PPM_SQL = f"""
+WITH w AS (
+  SELECT * FROM co2_staging
+  WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND {_REAL_DATE} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site_code, year, month, day ORDER BY {_WINNER_ORDER}) = 1),
+p AS (SELECT *, co2_emission * {_PPM_CASE} AS ppm FROM w)
+SELECT site_code, year, month, count(*) AS n_days, count(ppm) AS n_values, avg(ppm) AS avg_ppm,
+       max(ppm) AS max_ppm, min(ppm) AS min_ppm
+FROM p GROUP BY site_code, year, month
+"""
+
+CONVERT_UNITS_SQL = f"""
+SELECT load_id, site_code, year, month, day, co2_emission, unit,
+       co2_emission * {_PPM_CASE} AS value_ppm, ({_PPM_CASE}) IS NOT NULL AS unit_known
+FROM co2_staging
+"""
+
+DEDUPLICATE_SQL = f"""
+SELECT site_code, year, month, day, decimal_date, co2_emission, unit, load_id FROM co2_staging
+WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY site_code, year, month, day ORDER BY {_WINNER_ORDER}) = 1
+"""
+
+CORRECTION_HISTORY_SQL = """
+WITH s AS (SELECT * FROM co2_staging WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL),
+f AS (SELECT site_code, year, month, day, co2_emission AS first_value FROM s
+      QUALIFY row_number() OVER (PARTITION BY site_code, year, month, day
+                                 ORDER BY load_id, co2_emission DESC NULLS LAST) = 1),
+l AS (SELECT site_code, year, month, day, co2_emission AS latest_value FROM s
+      QUALIFY row_number() OVER (PARTITION BY site_code, year, month, day
+                                 ORDER BY load_id DESC, co2_emission DESC NULLS LAST) = 1),
+c AS (SELECT site_code, year, month, day, count(DISTINCT load_id) AS n_loads,
+             count(DISTINCT co2_emission) + max(CASE WHEN co2_emission IS NULL THEN 1 ELSE 0 END) AS n_values
+      FROM s GROUP BY site_code, year, month, day)
+SELECT c.site_code, c.year, c.month, c.day, f.first_value, l.latest_value,
+       CAST(c.n_loads AS BIGINT) AS n_loads, CAST(c.n_values AS BIGINT) AS n_values
+FROM c JOIN f USING (site_code, year, month, day) JOIN l USING (site_code, year, month, day)
+WHERE c.n_values > 1
+"""
+
+NORMALIZED_AUDIT_SQL = """
+SELECT site_code, year, month, day, co2_emission, normalized_co2, issue FROM (
+  SELECT *, CASE
+      WHEN co2_emission IS NULL THEN CASE WHEN normalized_co2 IS NOT NULL THEN 'orphan' END
+      WHEN normalized_co2 IS NULL THEN 'missing'
+      WHEN abs(normalized_co2 - co2_emission / 400.0) > 1e-9 * abs(co2_emission / 400.0) THEN 'stale'
+    END AS issue
+  FROM co2_harmonized)
+WHERE issue IS NOT NULL
+"""
+
+NORMALIZE_COLUMN_SQL = """
+SELECT site_code, year, month, day, decimal_date, co2_emission, co2_emission / 400.0 AS normalized_co2
+FROM co2_harmonized
+"""
+
+HARMONIZED_BUILD_SQL = """
+SELECT site_code, year, month, day, decimal_date, co2_emission, co2_emission / 400.0 AS normalized_co2
+FROM co2_staging
+"""
+
+FULL_REBUILD_SQL = """
+SELECT site_code, year, month, avg(co2_emission) AS avg_co2, max(co2_emission) AS max_co2,
+       min(co2_emission) AS min_co2, count(*) AS n_rows
+FROM co2_staging GROUP BY site_code, year, month
+"""
+
+INSERT_SELECT_SQL = """
+SELECT site_code, year, month, day, decimal_date, co2_emission, normalized_co2 FROM co2_harmonized
+UNION ALL
+SELECT site_code, year, month, day, CAST(NULL AS DOUBLE), co2_emission, co2_emission / 400.0
+FROM co2_staging
+"""
+
+UPSERT_BY_DAY_SQL = f"""
+WITH w AS (
+  SELECT site_code, year, month, day, co2_emission FROM co2_staging
+  WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site_code, year, month, day ORDER BY {_WINNER_ORDER}) = 1)
+SELECT t.site_code, t.year, t.month, t.day, t.decimal_date,
+       CASE WHEN w.site_code IS NOT NULL THEN w.co2_emission ELSE t.co2_emission END AS co2_emission,
+       t.normalized_co2
+FROM co2_harmonized t LEFT JOIN w
+  ON t.site_code = w.site_code AND t.year = w.year AND t.month = w.month AND t.day = w.day
+UNION ALL
+SELECT s.site_code, s.year, s.month, s.day, s.decimal_date, s.co2_emission, CAST(NULL AS DOUBLE)
+FROM co2_staging s
+WHERE NOT EXISTS (SELECT 1 FROM co2_harmonized t WHERE t.site_code = s.site_code AND t.year = s.year
+                  AND t.month = s.month AND t.day = s.day)
+"""
+
+UPSERT_BY_YEAR_SQL = """
+WITH w AS (
+  SELECT site_code, year, co2_emission FROM co2_staging WHERE year IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site_code, year ORDER BY load_id DESC, month DESC NULLS LAST,
+                             day DESC NULLS LAST, co2_emission DESC NULLS LAST) = 1)
+SELECT t.site_code, t.year, t.month, t.day, t.decimal_date,
+       CASE WHEN w.site_code IS NOT NULL THEN w.co2_emission ELSE t.co2_emission END AS co2_emission,
+       t.normalized_co2
+FROM co2_harmonized t LEFT JOIN w ON t.site_code = w.site_code AND t.year = w.year
+UNION ALL
+SELECT s.site_code, s.year, s.month, s.day, s.decimal_date, s.co2_emission, CAST(NULL AS DOUBLE)
+FROM co2_staging s
+WHERE NOT EXISTS (SELECT 1 FROM co2_harmonized t WHERE t.site_code = s.site_code AND t.year = s.year)
+"""

@@ -265,3 +265,51 @@ def standardize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.concat(F.col("station"), F.lit("|"), F.col("datatype")).alias("series_id"),
                           day_of("date").alias("date"), F.col("value").cast("double").alias("value"))
     return co2.unionByName(weather)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views) that state
+# what the planning and settling jobs return.
+
+REQUEST_PLAN_SQL = """
+SELECT station_id, CAST(y AS INTEGER) AS year, 'GHCND' AS datasetid, 'TAVG' AS datatypeid,
+       make_date(CAST(y AS INTEGER), 1, 1) AS startdate,
+       least(make_date(CAST(y AS INTEGER), 12, 31), DATE '2026-10-15') AS enddate, 1000 AS "limit"
+FROM weather_stations, range(2020, 2027) r(y)
+"""
+
+_SETTLED_CTE = """
+WITH m AS (SELECT DISTINCT reply_id, station_id, datatype, year, attempt, status FROM weather_replies),
+o AS (SELECT *, row_number() OVER (PARTITION BY station_id, datatype, year ORDER BY attempt, reply_id) AS pos,
+             count(*) OVER (PARTITION BY station_id, datatype, year) AS n FROM m),
+f AS (SELECT *, min(CASE WHEN status <> 503 THEN pos END)
+                  OVER (PARTITION BY station_id, datatype, year) AS first_stop FROM o),
+fin AS (SELECT * FROM f WHERE pos = least(coalesce(first_stop, n), 3)),
+b AS (SELECT DISTINCT reply_id, body FROM weather_replies),
+r AS (SELECT fin.station_id, fin.datatype, fin.year, CAST(fin.pos AS INTEGER) AS attempts,
+             fin.status AS final_status, b.body,
+             fin.status = 200 AND coalesce(CASE WHEN json_valid(b.body) THEN json_type(b.body) = 'OBJECT'
+                                                 ELSE false END, false) AS succeeded
+      FROM fin LEFT JOIN b ON b.reply_id = fin.reply_id)
+"""
+
+API_FETCH_SQL = _SETTLED_CTE + """
+SELECT station_id, datatype, year, attempts, final_status, succeeded,
+       CASE WHEN succeeded THEN body END AS body FROM r
+"""
+
+FAILED_REQUESTS_SQL = _SETTLED_CTE + """
+SELECT station_id, datatype, year, attempts,
+       CAST(CASE WHEN final_status = 200 THEN 0 ELSE final_status END AS INTEGER) AS last_status
+FROM r WHERE NOT succeeded
+"""
+
+WEATHER_RETRY_PLAN_SQL = _SETTLED_CTE + """
+, p AS (SELECT station_id, CAST(y AS INTEGER) AS year, make_date(CAST(y AS INTEGER), 1, 1) AS startdate,
+               least(make_date(CAST(y AS INTEGER), 12, 31), DATE '2026-10-15') AS enddate
+        FROM weather_stations, range(2020, 2027) t(y))
+SELECT p.station_id, p.year, p.startdate, p.enddate,
+       CASE WHEN r.succeeded IS NULL THEN 'missing' ELSE 'failed' END AS reason
+FROM p LEFT JOIN r ON r.station_id = p.station_id AND r.year = p.year AND r.datatype = 'TAVG'
+WHERE NOT coalesce(r.succeeded, false)
+"""

@@ -81,7 +81,7 @@ class TableStore:
         """Create an empty typed table if it is missing; keep an existing one."""
         if not self.exists(spark, name):
             self.replace(spark.createDataFrame([], schema), name, partition_by)
-        return self.read(spark, name)
+        return self.read(spark, name, schema)
 
     def create_empty(self, spark: SparkSession, name: str, schema: T.StructType,
                      partition_by: list[str] | None = None) -> DataFrame:
