@@ -55,11 +55,14 @@ def final_replies(replies: DataFrame) -> DataFrame:
     final_status, succeeded, body (null unless succeeded).
     """
     settled = settle_requests(replies)
+    # Logged copies of a reply are identical: keep one per id without hashing bodies.
+    one_copy = Window.partitionBy("final_reply_id").orderBy("final_reply_id")
     bodies = (replies.where(F.col("status") == OK_STATUS)
               .select(F.col("reply_id").alias("final_reply_id"), "body")
               .join(settled.where(F.col("final_status") == OK_STATUS)
                     .select("final_reply_id"), "final_reply_id", "left_semi")
-              .distinct())
+              .withColumn("_copy", F.row_number().over(one_copy))
+              .where(F.col("_copy") == 1).drop("_copy"))
     joined = settled.join(bodies, "final_reply_id", "left")
     ok = (F.col("final_status") == OK_STATUS) & is_json_object("body")
     return joined.select(*REQUEST_KEYS, "final_reply_id", "attempts", "final_status",

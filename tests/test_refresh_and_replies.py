@@ -86,3 +86,26 @@ def test_retry_rule(spark):
     assert flat.where(F.col("station_id") == "B").count() == 0
     audit = {r.station_id: r.truncated for r in rep.page_audit(parsed).collect()}
     assert audit == {"A": True, "B": False, "C": True}
+
+
+def test_live_fetch_with_fake_transport(spark):
+    from airtrend.plans.weather import plan_requests
+    from airtrend.sources.fetch import fetch_requests
+
+    scripts = {"A": [200], "B": [503, 503, 200], "C": [503, 503, 503], "D": [503, 400]}
+
+    def transport(req):
+        # A made-up service: replies follow each station's script by attempt.
+        key = (req["station_id"], int(req["year"]))
+        transport.calls[key] = transport.calls.get(key, 0) + 1
+        status = scripts[req["station_id"]][transport.calls[key] - 1]
+        return status, "{}" if status == 200 else "<html/>"
+    transport.calls = {}
+
+    stations = spark.createDataFrame([(s,) for s in scripts], "station_id string")
+    plan = plan_requests(stations, as_of=dt.date(2020, 6, 1))
+    got = fetch_requests(plan, transport, max_concurrency=2, wait=0).collect()
+    attempts = {}
+    for r in got:
+        attempts[r.station_id] = max(attempts.get(r.station_id, 0), r.attempt)
+    assert attempts == {"A": 1, "B": 3, "C": 3, "D": 2}
