@@ -322,7 +322,8 @@ SELECT CAST(row_number() OVER (ORDER BY completed_time DESC NULLS FIRST, run_id)
 FROM run_log ORDER BY completed_time DESC NULLS FIRST, run_id LIMIT 10
 """
 
-_WINNER_ORDER = "load_id DESC, co2_emission DESC NULLS LAST, decimal_date DESC NULLS LAST"
+_WINNER_ORDER = ("load_id DESC, co2_emission DESC NULLS LAST, decimal_date DESC NULLS LAST, "
+                 "unit DESC NULLS LAST")
 _PPM_CASE = """CASE lower(replace(trim(unit), 'μ', 'µ'))
   WHEN 'ppm' THEN 1.0 WHEN 'ppb' THEN 0.001 WHEN 'ppt' THEN 0.000001
   WHEN 'µmol/mol' THEN 1.0 WHEN 'umol/mol' THEN 1.0 WHEN 'mol/mol' THEN 1000000.0
