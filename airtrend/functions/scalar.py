@@ -60,7 +60,7 @@ def weekly_pct_change(current, week_ago) -> Column:
 
 def _unit_key(unit) -> Column:
     u = F.regexp_replace(_col(unit), r"^\s+|\s+$", "")
-    return F.lower(F.replace(u, F.lit("μ"), F.lit("µ")))
+    return F.replace(F.lower(u), F.lit("μ"), F.lit("µ"))
 
 
 def unit_factor(unit) -> Column:
@@ -100,5 +100,5 @@ def register_sql_functions(spark: SparkSession) -> None:
     cases = " ".join(f"WHEN '{k}' THEN CAST({v!r} AS DOUBLE)" for k, v in UNIT_FACTORS_TO_PPM.items())
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION to_ppm(value DOUBLE, unit STRING) "
-        "RETURNS DOUBLE RETURN value * (CASE lower(replace(regexp_replace(unit, '^\\\\s+|\\\\s+$', ''), "
-        f"'μ', 'µ')) {cases} ELSE NULL END)")
+        "RETURNS DOUBLE RETURN value * (CASE replace(lower(regexp_replace(unit, '^\\\\s+|\\\\s+$', '')), "
+        f"'μ', 'µ') {cases} ELSE NULL END)")

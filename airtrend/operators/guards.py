@@ -12,9 +12,9 @@ def require_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fail the job that evaluates ``df`` if two rows share ``keys``.
 
     Acts as the table's primary key: the check runs inside the write, so a
-    second row for a key aborts the write instead of being stored.
+    second row for a key aborts the write instead of being stored. It is part of
+    the first key's own column, so it can't be optimized away with an unused one.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     msg = F.lit("duplicate key (" + ", ".join(keys) + ")")
-    return (df.withColumn("_key_rows", F.when(n > 1, F.raise_error(msg)).otherwise(n))
-            .drop("_key_rows"))
+    return df.withColumn(keys[0], F.when(n > 1, F.raise_error(msg)).otherwise(F.col(keys[0])))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,40 +17,43 @@ from airtrend.streaming.changes import staging_stream
 def _tables(spark, tables_dir, store) -> refresh.RefreshTables:
     (harmonized,) = inputs(spark, tables_dir, "co2_harmonized")
     tables = refresh.RefreshTables(job_store(spark, store))
-    refresh.initialize(spark, tables, harmonized)
+    if not tables.harmonized().exists(spark, tables.target):
+        refresh.initialize(spark, tables, harmonized)
     return tables
 
 
 def apply_changes(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """The update procedure for one batch holding all of staging; one row of counts.
 
-    The batch is merged into a copy of the harmonized table (quarantine,
-    winners, merge by day, renormalize, touched year partitions only); the
-    counts describe the batch against the target as it was.
+    The batch is merged into the store's harmonized table, which starts as a
+    copy of the input (quarantine, winners, merge by day, renormalize, touched
+    year partitions only); the counts describe the batch against the target as
+    it was, so applying the same batch again inserts nothing.
     """
-    staging, harmonized = inputs(spark, tables_dir, "co2_staging", "co2_harmonized")
+    (staging,) = inputs(spark, tables_dir, "co2_staging")
     tables = _tables(spark, tables_dir, store)
-    counts = refresh.batch_counts(staging, harmonized)
+    counts = refresh.batch_counts(staging, tables.harmonized().read(spark, tables.target, HARMONIZED_SCHEMA))
     written = job_store(spark, tables.store).within("analytics").replace(counts, "apply_changes_counts")
-    refresh.apply_batch(staging, 0, tables)
+    # Streams number their batches from 0; the time keeps this one apart from them and from earlier calls.
+    refresh.apply_batch(staging, time.time_ns() // 1000, tables)
     return written
 
 
 def _run(spark, tables_dir, store, max_files_per_trigger=None) -> refresh.RefreshTables:
     tables = _tables(spark, tables_dir, store)
-    stream = staging_stream(spark, tables_dir, file_glob="co2_staging.parquet",
-                            max_files_per_trigger=max_files_per_trigger)
+    stream = staging_stream(spark, tables_dir, max_files_per_trigger)
     refresh.run_refresh(spark, stream, tables, tables.store.within("_checkpoints").path("refresh"))
     return tables
 
 
-def incremental_refresh(spark: SparkSession, tables_dir: str, store: TableStore | None = None
-                        ) -> DataFrame:
+def incremental_refresh(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """One scheduled firing: merge everything pending in staging, then stop.
 
-    Returns the harmonized table as the refresh leaves it.
+    Returns the harmonized table as the refresh leaves it. With the same store,
+    the next firing goes on from there and merges only rows appended since.
     """
-    tables = _run(spark, tables_dir, store)
+    tables = _run(spark, tables_dir, store, max_files_per_trigger)
     return tables.harmonized().read(spark, tables.target, HARMONIZED_SCHEMA).select(*HARMONIZED_COLUMNS)
 
 

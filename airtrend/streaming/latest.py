@@ -87,7 +87,7 @@ def run_latest(spark: SparkSession, staging: DataFrame, store: TableStore, check
 def _run(spark, tables_dir, store) -> TableStore:
     from airtrend.plans.common import job_store
     target = job_store(spark, store).within("analytics")
-    stream = staging_stream(spark, tables_dir, file_glob="co2_staging.parquet")
+    stream = staging_stream(spark, tables_dir)
     run_latest(spark, stream, target, target.within("_checkpoints").path("latest"))
     return target
 

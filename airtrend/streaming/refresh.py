@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from airtrend.functions.scalar import normalize
 from airtrend.operators import stats as stats_ops
@@ -80,18 +81,23 @@ class RefreshTables:
 
 
 def initialize(spark: SparkSession, tables: RefreshTables, harmonized: DataFrame) -> None:
-    """Start the refresh from an existing harmonized table and its monthly statistics."""
+    """Start the refresh from an existing harmonized table and its monthly statistics.
+
+    The target comes last: where it exists, the other tables do too.
+    """
     h = tables.harmonized()
-    target = h.replace(harmonized.select(*HARMONIZED_COLUMNS), tables.target, ["year"])
     h.create_empty(spark, tables.state, STATE_SCHEMA, ["year"])
-    tables.analytics().replace(stats_ops.monthly_stats(target, ["site_code"]), tables.monthly, ["year"])
+    tables.analytics().replace(stats_ops.monthly_stats(harmonized, ["site_code"]), tables.monthly, ["year"])
+    h.replace(harmonized.select(*HARMONIZED_COLUMNS), tables.target, ["year"])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from airtrend.schemas import FLAT_OBSERVATION_SCHEMA, REPLY_SCHEMA
 from airtrend.sources import replies as rep
 from airtrend.sources.tables import TableStore
+from airtrend.streaming.changes import table_pattern
 
 # The retry rule, restated here so the state function needs nothing but pandas
 # on the Python workers.
@@ -88,8 +89,7 @@ def streaming_weather_observations(spark: SparkSession, tables_dir: str,
     """Flatten replies continuously into a Parquet table; returns the table."""
     from airtrend.plans.common import job_store
     raw = job_store(spark, store).within("raw")
-    stream = (spark.readStream.schema(REPLY_SCHEMA).option("pathGlobFilter", "weather_replies.parquet")
-              .parquet(tables_dir))
+    stream = spark.readStream.schema(REPLY_SCHEMA).parquet(table_pattern(tables_dir, "weather_replies"))
     query = (observations_stream(stream).writeStream.format("parquet")
              .option("path", raw.path("weather_observations_stream"))
              .option("checkpointLocation", raw.within("_checkpoints").path("weather_stream"))
