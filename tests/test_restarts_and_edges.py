@@ -57,7 +57,7 @@ def test_same_batch_again_inserts_nothing(spark, data_root):
 
 
 def test_each_bulk_load_appends(spark, data_root):
-    store, tables = job_store(spark), f"{data_root}/sf0.001"
+    store, tables = job_store(spark), f"{data_root}/sf0.1"
     accepted = ingest.csv_scan(spark, tables).first()["file_path"]
     counts = [ingest.bulk_load(spark, tables, accepted, repeat=1, store=store).count() for _ in range(3)]
     assert counts[2] - counts[1] == counts[1] - counts[0] > 0
