@@ -55,29 +55,32 @@ def request_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -
     return plan_requests(stations, as_of)
 
 
-def _finals(spark, tables_dir) -> DataFrame:
+def _parsed(spark, tables_dir) -> DataFrame:
     (replies,) = inputs(spark, tables_dir, "weather_replies")
-    return rep.final_replies(replies)
+    return rep.parsed_bodies(replies)
 
 
 def api_fetch(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replay every request against the recorded replies under the retry rule.
 
-    The outcomes (with the usable body) are stored before anything parses
-    them, so later steps never ask the service again.
+    The replies are stored as they came before anything parses them, so later
+    steps never ask the service again. ``live_weather_fetch`` sends requests.
     """
-    outcomes = rep.api_outcomes(_finals(spark, tables_dir))
-    return job_store(spark, store).within("raw").replace(outcomes, "weather_requests")
+    (replies,) = inputs(spark, tables_dir, "weather_replies")
+    raw = job_store(spark, store).within("raw")
+    stored = raw.replace(replies, "weather_replies")
+    return raw.replace(rep.api_outcomes(rep.final_replies(stored)), "weather_requests")
 
 
 def json_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One observation row per results element of each successful final body."""
-    return rep.flatten_observations(rep.parsed_bodies(_finals(spark, tables_dir)))
+    return rep.flatten_observations(_parsed(spark, tables_dir))
 
 
 def failed_requests(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Requests that ended without usable data; also written as the 'station year' log."""
-    failed = rep.failed_requests(_finals(spark, tables_dir))
+    (replies,) = inputs(spark, tables_dir, "weather_replies")
+    failed = rep.failed_requests(rep.final_replies(replies))
     raw = job_store(spark, store).within("raw")
     written = raw.replace(failed, "failed_requests")
     rep.write_failure_log(written, raw.path("failed_requests_log"))
@@ -86,7 +89,7 @@ def failed_requests(spark: SparkSession, tables_dir: str, store: TableStore | No
 
 def page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful requests whose result set was cut short by the record cap."""
-    return rep.page_audit(rep.parsed_bodies(_finals(spark, tables_dir)))
+    return rep.page_audit(_parsed(spark, tables_dir))
 
 
 def default_stations(stations: DataFrame, min_latitude: float = 42.0) -> DataFrame:
@@ -119,7 +122,7 @@ def weather_ingest(spark: SparkSession, tables_dir: str, store: TableStore | Non
                    as_of: dt.date = AS_OF) -> DataFrame:
     """The whole weather job for the planned yearly TAVG requests.
 
-    Stores the request outcomes first, then writes the flat records as JSON,
+    Stores their replies first, then writes the flat records as JSON,
     the failure log (planned requests without replies count as failed with 0
     attempts) and the page audit, and a one-row report of requests sent,
     failed and truncated (one row per figure).
@@ -128,9 +131,9 @@ def weather_ingest(spark: SparkSession, tables_dir: str, store: TableStore | Non
     raw = job_store(spark, store).within("raw")
     plan = plan_requests(stations, as_of).select("station_id", "year",
                                                  F.col("datatypeid").alias("datatype"))
-    finals = raw.replace(rep.final_replies(replies.where(F.col("datatype") == PLANNED_TYPE))
-                         .join(plan, rep.REQUEST_KEYS, "left_semi"), "weather_requests")
-    parsed = rep.parsed_bodies(finals)
+    stored = raw.replace(replies.join(plan, rep.REQUEST_KEYS, "left_semi"), "weather_replies")
+    finals = raw.replace(rep.final_replies(stored).drop("body"), "weather_requests")
+    parsed = rep.parsed_bodies(stored)
     flat = rep.flatten_observations(parsed)
     flat.write.mode("overwrite").json(raw.path("weather_observations_json"))
     missing = plan.join(finals, rep.REQUEST_KEYS, "left_anti").select(
@@ -147,13 +150,13 @@ def weather_ingest(spark: SparkSession, tables_dir: str, store: TableStore | Non
     return spark.read.schema(flat.schema).json(raw.path("weather_observations_json"))
 
 
-def kept_observations(finals: DataFrame) -> DataFrame:
+def kept_observations(parsed: DataFrame) -> DataFrame:
     """One observation per (station, data type, day): from the latest final reply.
 
     Within that body the first element in array order wins. Elements without
     date, station or data type are dropped; a null value stays.
     """
-    flat = rep.flatten_observations(rep.parsed_bodies(finals), with_position=True)
+    flat = rep.flatten_observations(parsed, with_position=True)
     usable = flat.where(F.col("date").isNotNull() & F.col("station").isNotNull()
                         & F.col("datatype").isNotNull())
     keyed = usable.select(F.col("station").alias("station_id"), "datatype",
@@ -166,12 +169,12 @@ def kept_observations(finals: DataFrame) -> DataFrame:
 
 def weather_observations_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One observation per station, data type and day from the latest successful reply."""
-    return kept_observations(_finals(spark, tables_dir))
+    return kept_observations(_parsed(spark, tables_dir))
 
 
 def weather_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean, minimum and maximum per station and data type."""
-    kept = kept_observations(_finals(spark, tables_dir))
+    kept = kept_observations(_parsed(spark, tables_dir))
     monthly = kept.groupBy(*SERIES, F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.count("value").alias("n_days"), F.avg("value").alias("mean_value"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
@@ -182,7 +185,7 @@ def weather_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day change per station and data type (null across gaps)."""
-    kept = kept_observations(_finals(spark, tables_dir)).select(*SERIES, "date", "value")
+    kept = kept_observations(_parsed(spark, tables_dir)).select(*SERIES, "date", "value")
     with_prev = daily_ops.value_days_before(kept, SERIES, 1)
     return with_prev.select(*SERIES, "date", "value", "prev_value",
                             (F.col("value") - F.col("prev_value")).alias("daily_change"))
@@ -190,25 +193,24 @@ def weather_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_annual_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual mean per station and data type, change from the previous year, slope."""
-    kept = kept_observations(_finals(spark, tables_dir)).select(*SERIES, "date", "value")
+    kept = kept_observations(_parsed(spark, tables_dir)).select(*SERIES, "date", "value")
     return stats_ops.annual_trend(kept, SERIES)
 
 
 def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station catalog with requests, failures, records and observed day range."""
     stations, replies = inputs(spark, tables_dir, "weather_stations", "weather_replies")
-    finals = rep.final_replies(replies)
-    reqs = finals.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_requests"),
-                                            F.count_if(~F.col("succeeded")).alias("n_failed"))
-    flat = rep.flatten_observations(rep.parsed_bodies(finals))
-    recs = flat.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_records"),
-                                          F.min(day_of("date")).alias("first_date"),
-                                          F.max(day_of("date")).alias("last_date"))
+    reqs = rep.settle_requests(replies).groupBy("station_id").agg(F.count(F.lit(1)).alias("n_requests"))
+    days = F.transform("response.results", lambda r: day_of(r["date"]))
+    recs = rep.parsed_bodies(replies).groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_succeeded"),
+        F.sum(F.coalesce(F.array_size("response.results"), F.lit(0))).alias("n_records"),
+        F.min(F.array_min(days)).alias("first_date"), F.max(F.array_max(days)).alias("last_date"))
     out = stations.join(reqs, "station_id", "left").join(recs, "station_id", "left")
     return out.select("station_id", "name", "latitude", "longitude", "elevation", "mindate",
                       "maxdate", "datacoverage",
                       F.coalesce("n_requests", F.lit(0)).cast("long").alias("n_requests"),
-                      F.coalesce("n_failed", F.lit(0)).cast("long").alias("n_failed"),
+                      (F.coalesce("n_requests", F.lit(0)) - F.coalesce("n_succeeded", F.lit(0))).cast("long").alias("n_failed"),
                       F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"),
                       "first_date", "last_date")
 
@@ -234,7 +236,7 @@ def station_year_coverage(spark: SparkSession, tables_dir: str, as_of: dt.date =
     hi = F.least(F.col("enddate"), F.col("maxdate"))
     expected = F.coalesce(F.greatest(F.datediff(hi, lo) + 1, F.lit(0)), F.lit(0))
     finals = rep.final_replies(replies)
-    flat = rep.flatten_observations(rep.parsed_bodies(finals))
+    flat = rep.flatten_observations(rep.parsed_bodies(replies))
     days = (flat.where(F.col("datatype") == PLANNED_TYPE)
             .select(F.col("station").alias("station_id"), day_of("date").alias("day"))
             .where(F.col("day").isNotNull() & (F.col("day") <= F.lit(as_of))

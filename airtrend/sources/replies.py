@@ -5,15 +5,17 @@ A request is (station_id, datatype, year). Its replies are read by attempt: a
 the final reply is the last one read. A request succeeds when the final reply
 has status 200 and a body that parses as a JSON object.
 
-Settling works on reply metadata only; bodies are joined in afterwards for
-the final replies alone, so each body crosses the network at most once.
+Settling works on reply metadata only. Its small result picks the bodies where
+they are stored, and each is parsed there, once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from airtrend.functions.json_text import with_json_object
 from airtrend.schemas import RESPONSE_SCHEMA
 
 REQUEST_KEYS = ["station_id", "datatype", "year"]
@@ -22,19 +24,13 @@ MAX_ATTEMPTS = 3
 OK_STATUS = 200
 
 
-def is_json_object(body) -> Column:
-    """True when the text parses as a JSON object (null bodies are not)."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(b).isNotNull()
-
-
 def settle_requests(replies: DataFrame) -> DataFrame:
-    """One row per request: its final reply id, status and attempts read.
+    """One row per request: its final reply id, status, attempts read and logged copies.
 
     Logged copies of a reply (same reply_id) count once. Replies are read in
     (attempt, reply_id) order.
     """
-    meta = replies.select("reply_id", *REQUEST_KEYS, "attempt", "status").distinct()
+    meta = replies.groupBy("reply_id", *REQUEST_KEYS, "attempt", "status").agg(F.count(F.lit(1)).alias("copies"))
     by_request = Window.partitionBy(*REQUEST_KEYS)
     ordered = by_request.orderBy("attempt", "reply_id")
     read = (meta.withColumn("pos", F.row_number().over(ordered))
@@ -45,7 +41,25 @@ def settle_requests(replies: DataFrame) -> DataFrame:
     return (read.where(F.col("pos") == final_pos)
             .select(*REQUEST_KEYS, F.col("reply_id").alias("final_reply_id"),
                     F.col("pos").cast("int").alias("attempts"),
-                    F.col("status").alias("final_status")))
+                    F.col("status").alias("final_status"), "copies"))
+
+
+def final_bodies(replies: DataFrame, settled: DataFrame) -> DataFrame:
+    """The body of every request that ended in a 200 reply, with the request's columns.
+
+    Only the bodies of replies that were logged more than once are shuffled, to
+    keep one copy.
+    """
+    bodies = (replies.where(F.col("status") == OK_STATUS)
+              .select(*REQUEST_KEYS, F.col("reply_id").alias("final_reply_id"), "body"))
+
+    def of(which: str) -> DataFrame:
+        ids = settled.where((F.col("final_status") == OK_STATUS) & F.expr(which)).select("final_reply_id")
+        return bodies.join(ids, "final_reply_id", "left_semi")
+
+    one_copy = Window.partitionBy("final_reply_id").orderBy("year")
+    repeated = of("copies > 1").withColumn("_copy", F.row_number().over(one_copy)).where("_copy = 1").drop("_copy")
+    return of("copies = 1").unionByName(repeated)
 
 
 def final_replies(replies: DataFrame) -> DataFrame:
@@ -55,26 +69,19 @@ def final_replies(replies: DataFrame) -> DataFrame:
     final_status, succeeded, body (null unless succeeded).
     """
     settled = settle_requests(replies)
-    # Logged copies of a reply are identical: keep one per id without hashing bodies.
-    one_copy = Window.partitionBy("final_reply_id").orderBy("final_reply_id")
-    bodies = (replies.where(F.col("status") == OK_STATUS)
-              .select(F.col("reply_id").alias("final_reply_id"), "body")
-              .join(settled.where(F.col("final_status") == OK_STATUS)
-                    .select("final_reply_id"), "final_reply_id", "left_semi")
-              .withColumn("_copy", F.row_number().over(one_copy))
-              .where(F.col("_copy") == 1).drop("_copy"))
-    joined = settled.join(bodies, "final_reply_id", "left")
-    ok = (F.col("final_status") == OK_STATUS) & is_json_object("body")
+    checked = with_json_object(final_bodies(replies, settled), "body", T.StructType([]), "response")
+    good = checked.where("response is not null").select("final_reply_id", F.lit(True).alias("ok"), "body")
+    # Bodies are too large to be sent to every task, whatever their compressed size says.
+    joined = settled.join(good.hint("merge"), "final_reply_id", "left")
     return joined.select(*REQUEST_KEYS, "final_reply_id", "attempts", "final_status",
-                         F.coalesce(ok, F.lit(False)).alias("succeeded"),
-                         F.when(ok, F.col("body")).alias("body"))
+                         F.coalesce("ok", F.lit(False)).alias("succeeded"), "body")
 
 
-def parsed_bodies(finals: DataFrame) -> DataFrame:
-    """Successful requests with their body parsed as (metadata, results)."""
-    return (finals.where("succeeded")
-            .withColumn("response", F.from_json("body", RESPONSE_SCHEMA))
-            .drop("body"))
+def parsed_bodies(replies: DataFrame) -> DataFrame:
+    """Successful requests with their final body parsed as (metadata, results)."""
+    bodies = final_bodies(replies, settle_requests(replies))
+    return (with_json_object(bodies, "body", RESPONSE_SCHEMA, "response")
+            .where("response is not null").drop("body"))
 
 
 def flatten_observations(parsed: DataFrame, with_position: bool = False) -> DataFrame:
@@ -131,4 +138,6 @@ def write_failure_log(failed: DataFrame, path: str) -> None:
 
 def read_failure_log(spark, path: str) -> DataFrame:
     """Read a failure log back as (station string, year int) rows."""
-    return spark.read.schema("station string, year int").option("sep", " ").csv(path)
+    line = spark.read.text(path)
+    return line.select(F.regexp_extract("value", r"^(.*) (-?\d+)$", 1).alias("station"),
+                       F.regexp_extract("value", r"^(.*) (-?\d+)$", 2).cast("int").alias("year"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from airtrend.functions.json_text import with_json_object
 from airtrend.schemas import FLAT_OBSERVATION_SCHEMA, REPLY_SCHEMA
 from airtrend.sources import replies as rep
 from airtrend.sources.tables import TableStore
@@ -78,10 +79,9 @@ def settled_stream(replies: DataFrame) -> DataFrame:
 def observations_stream(replies: DataFrame) -> DataFrame:
     """Flat observation rows of successful settled requests."""
     finals = settled_stream(replies)
-    ok = finals.where((F.col("final_status") == rep.OK_STATUS) & rep.is_json_object("body"))
-    parsed = ok.withColumn("succeeded", F.lit(True)).withColumn(
-        "response", F.from_json("body", rep.RESPONSE_SCHEMA)).drop("body")
-    return rep.flatten_observations(parsed)
+    parsed = with_json_object(finals.where(F.col("final_status") == rep.OK_STATUS), "body",
+                              rep.RESPONSE_SCHEMA, "response")
+    return rep.flatten_observations(parsed.where("response is not null"))
 
 
 def streaming_weather_observations(spark: SparkSession, tables_dir: str,

@@ -72,15 +72,16 @@ def test_retry_rule(spark):
         ("E", 2020, 1, 503, None), ("E", 2020, 2, 400, "bad"),
         ("F", 2020, 1, 429, None),
         ("G", 2020, 1, 200, BODY[:60]),
+        ("H", 2020, 1, 200, BODY + " junk"), ("I", 2020, 1, 200, "{'a':1}"), ("J", 2020, 1, 200, "[{}]"),
     ])
     finals = {r.station_id: (r.attempts, r.final_status, r.succeeded)
               for r in rep.final_replies(replies).collect()}
     assert finals == {"A": (1, 200, True), "B": (1, 200, True), "C": (3, 200, True),
                       "D": (3, 503, False), "E": (2, 400, False), "F": (1, 429, False),
-                      "G": (1, 200, False)}
+                      "G": (1, 200, False), "H": (1, 200, False), "I": (1, 200, False), "J": (1, 200, False)}
     failed = {r.station_id: r.last_status for r in rep.failed_requests(rep.final_replies(replies)).collect()}
-    assert failed == {"D": 503, "E": 400, "F": 429, "G": 0}
-    parsed = rep.parsed_bodies(rep.final_replies(replies))
+    assert failed == {"D": 503, "E": 400, "F": 429, "G": 0, "H": 0, "I": 0, "J": 0}
+    parsed = rep.parsed_bodies(replies)
     flat = rep.flatten_observations(parsed)
     assert flat.where(F.col("station_id") == "A").count() == 2
     assert flat.where(F.col("station_id") == "B").count() == 0
