@@ -6,16 +6,6 @@ Measures are 64-bit doubles (Spark's FLOAT is 32-bit) and calendar parts are
 
 from pyspark.sql import types as T
 
-READING_FIELDS = ["year", "month", "day", "decimal_date"]
-
-FEED_SCHEMA = T.StructType([
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("day", T.IntegerType()),
-    T.StructField("decimal_date", T.DoubleType()),
-    T.StructField("co2", T.DoubleType()),
-])
-
 STAGING_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
     T.StructField("site_code", T.StringType()),
@@ -57,17 +47,6 @@ DAILY_CO2_SCHEMA = T.StructType([
     T.StructField("daily_change", T.DoubleType()),
 ])
 
-RUN_LOG_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("task_name", T.StringType()),
-    T.StructField("state", T.StringType()),
-    T.StructField("scheduled_time", T.TimestampType()),
-    T.StructField("completed_time", T.TimestampType()),
-    T.StructField("rows_inserted", T.LongType()),
-    T.StructField("rows_updated", T.LongType()),
-    T.StructField("error_message", T.StringType()),
-])
-
 REPLY_SCHEMA = T.StructType([
     T.StructField("reply_id", T.LongType()),
     T.StructField("station_id", T.StringType()),
@@ -111,14 +90,17 @@ FLAT_OBSERVATION_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
-STATION_SCHEMA = T.StructType([
-    T.StructField("station_id", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("elevation", T.DoubleType()),
-    T.StructField("elevation_unit", T.StringType()),
-    T.StructField("mindate", T.DateType()),
-    T.StructField("maxdate", T.DateType()),
-    T.StructField("datacoverage", T.DoubleType()),
+# A reply of the station metadata service.
+STATION_REPLY_SCHEMA = T.StructType([
+    T.StructField("results", T.ArrayType(T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("elevation", T.DoubleType()),
+        T.StructField("elevationUnit", T.StringType()),
+        T.StructField("mindate", T.DateType()),
+        T.StructField("maxdate", T.DateType()),
+        T.StructField("datacoverage", T.DoubleType()),
+    ]))),
 ])

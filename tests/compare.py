@@ -6,7 +6,7 @@ import os
 import duckdb
 
 TABLES = ["landed_files", "co2_staging", "co2_harmonized", "weather_stations", "weather_replies",
-          "run_log"]
+          "run_log", "co2_sites", "station_replies"]
 
 
 def duck_rows(tables_dir, sql):

@@ -2,7 +2,8 @@
 
 import pytest
 
-from airtrend.plans import co2, ingest, weather
+from airtrend.plans import co2, ingest, monitoring, stations, weather
+from airtrend.sources.tables import read_table
 from tests.compare import assert_same
 
 CASES = [
@@ -31,9 +32,19 @@ CASES = [
     (weather.api_fetch, weather.API_FETCH_SQL),
     (weather.failed_requests, weather.FAILED_REQUESTS_SQL),
     (weather.weather_retry_plan, weather.WEATHER_RETRY_PLAN_SQL),
+    (monitoring.co2_gap_report, monitoring.CO2_GAP_REPORT_SQL),
+    (monitoring.unit_mix_report, monitoring.UNIT_MIX_REPORT_SQL),
+    (monitoring.merge_audit, monitoring.MERGE_AUDIT_SQL),
+    (monitoring.missed_runs, monitoring.MISSED_RUNS_SQL),
+    (monitoring.seasonal_cycle, monitoring.SEASONAL_CYCLE_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_nearest_sites_match_sql(spark, sf001):
+    tables = [read_table(spark, sf001, name) for name in ("weather_stations", "co2_sites")]
+    assert_same(stations.nearest_sites(*tables), sf001, stations.NEAREST_SITES_SQL)
