@@ -19,7 +19,9 @@ from airtrend.operators import daily as daily_ops
 from airtrend.operators import stats as stats_ops
 from airtrend.operators.winners import latest_per_key
 from airtrend.plans.common import inputs, job_store
+from airtrend.schemas import REPLY_SCHEMA
 from airtrend.sources import replies as rep
+from airtrend.sources.fetch import WAIT_SECONDS, Service, fetch_replies, latest_run, recorded_service
 from airtrend.sources.tables import TableStore
 
 AS_OF = dt.date(2026, 10, 15)
@@ -72,6 +74,25 @@ def api_fetch(spark: SparkSession, tables_dir: str, store: TableStore | None = N
     return raw.replace(rep.api_outcomes(rep.final_replies(stored)), "weather_requests")
 
 
+def live_weather_fetch(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                       service: Service | None = None, wait: float = WAIT_SECONDS, as_of: dt.date = AS_OF) -> DataFrame:
+    """Send the planned TAVG requests, store every reply, then write observations and failures.
+
+    ``service`` answers the requests (see ``airtrend.sources.fetch``); without one,
+    the recorded replies do, and nothing waits. Called again with the same
+    store, only requests without a usable reply are sent. Returns the stored replies.
+    """
+    stations, recorded = inputs(spark, tables_dir, "weather_stations", "weather_replies")
+    raw = job_store(spark, store).within("raw")
+    plan = plan_requests(stations, as_of).withColumnRenamed("datatypeid", "datatype")
+    stored = fetch_replies(plan, service or recorded_service(recorded), raw, wait=wait if service else 0)
+    current = latest_run(stored)
+    rep.flatten_observations(rep.parsed_bodies(current)).write.mode("overwrite").json(raw.path("fetched_observations_json"))
+    failed = raw.replace(rep.failed_requests(rep.final_replies(current)), "fetch_failures")
+    rep.write_failure_log(failed, raw.path("fetch_failures_log"))
+    return stored.select(*REPLY_SCHEMA.fieldNames())
+
+
 def json_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One observation row per results element of each successful final body."""
     return rep.flatten_observations(_parsed(spark, tables_dir))

@@ -89,24 +89,45 @@ def test_retry_rule(spark):
     assert audit == {"A": True, "B": False, "C": True}
 
 
-def test_live_fetch_with_fake_transport(spark):
-    from airtrend.plans.weather import plan_requests
-    from airtrend.sources.fetch import fetch_requests
-
-    scripts = {"A": [200], "B": [503, 503, 200], "C": [503, 503, 503], "D": [503, 400]}
-
-    def transport(req):
-        # A made-up service: replies follow each station's script by attempt.
-        key = (req["station_id"], int(req["year"]))
-        transport.calls[key] = transport.calls.get(key, 0) + 1
-        status = scripts[req["station_id"]][transport.calls[key] - 1]
-        return status, "{}" if status == 200 else "<html/>"
-    transport.calls = {}
-
-    stations = spark.createDataFrame([(s,) for s in scripts], "station_id string")
-    plan = plan_requests(stations, as_of=dt.date(2020, 6, 1))
-    got = fetch_requests(plan, transport, max_concurrency=2, wait=0).collect()
-    attempts = {}
-    for r in got:
-        attempts[r.station_id] = max(attempts.get(r.station_id, 0), r.attempt)
-    assert attempts == {"A": 1, "B": 3, "C": 3, "D": 2}
+def test_live_fetch_stores_every_reply_and_resends_only_what_failed(spark, tmp_path):
+    from airtrend.plans.weather import live_weather_fetch
+    from airtrend.sources.fetch import live_service
+
+    # A made-up service: each station has a script of replies by attempt.
+    scripts = {"A": [200], "B": [503, 503, 200], "C": [503, 503, 503, 200], "D": [503, 400, 404], "E": [200, 200]}
+
+    def transport(request):
+        status = scripts[request["station_id"]][request["attempt"] - 1]
+        good = BODY if (request["station_id"], request["attempt"]) != ("E", 1) else BODY[:50]
+        return status, good if status == 200 else "<html/>"
+
+    folder = str(tmp_path)
+    spark.createDataFrame([(s,) for s in scripts], "station_id string").write.parquet(f"{folder}/weather_stations.parquet")
+    spark.createDataFrame([], REPLY_SCHEMA).write.parquet(f"{folder}/weather_replies.parquet")
+    store = TableStore(f"{work_root(spark)}/test-{uuid.uuid4().hex[:8]}")
+
+    def fetch():
+        rows = live_weather_fetch(spark, folder, store, live_service(transport, max_concurrency=2), wait=0, as_of=dt.date(2020, 6, 1)).collect()
+        by_id = sorted(rows, key=lambda r: r.reply_id)
+        assert len({r.reply_id for r in rows}) == len(rows)
+        log = rep.read_failure_log(spark, store.within("raw").path("fetch_failures_log"))
+        return {s: [(r.attempt, r.status) for r in by_id if r.station_id == s] for s in scripts}, {(r.station, r.year) for r in log.collect()}
+
+    replies, failed = fetch()
+    assert replies == {"A": [(1, 200)], "B": [(1, 503), (2, 503), (3, 200)], "C": [(1, 503), (2, 503), (3, 503)],
+                       "D": [(1, 503), (2, 400)], "E": [(1, 200)]}
+    assert failed == {("C", 2020), ("D", 2020), ("E", 2020)}
+    replies, failed = fetch()
+    assert replies["A"] == [(1, 200)] and replies["C"][3:] == [(4, 200)] and replies["D"][2:] == [(3, 404)] and replies["E"][1:] == [(2, 200)]
+    assert failed == {("D", 2020)}
+    observations = spark.read.json(store.within("raw").path("fetched_observations_json"))
+    assert observations.groupBy("station_id").count().count() == 4
+
+
+def test_recorded_service_answers_each_send_in_order(spark):
+    from airtrend.sources.fetch import recorded_service
+
+    replies = _replies(spark, [("A", 2020, 1, 503, "x"), ("A", 2020, 3, 200, "{}")])
+    requests = spark.createDataFrame([("A", "TAVG", 2020, n) for n in (1, 2, 3)], "station_id string, datatype string, year int, attempt int")
+    got = recorded_service(replies.unionByName(replies))(requests).collect()
+    assert {r.attempt: (r.status, r.body) for r in got} == {1: (503, "x"), 2: (200, "{}"), 3: (0, None)}
