@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtrend.llm.storage import stored
 from airtrend.sources.tables import read_table
 
 #: Vectors and queries that one task compares at most, on average. They only bound memory.
@@ -84,8 +85,13 @@ class Centroids:
             best = found
 
 
+def matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of equal length as rows in double precision."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+
+
 def with_lists(vectors: DataFrame, centroids: Centroids, width: int, ratio: float) -> DataFrame:
-    """Repeat each row of ``vectors`` (vec_id, vector) for every list within ``ratio`` of its nearest."""
+    """Add to each row of ``vectors`` (vec_id, vector) the ``lists`` within ``ratio`` of its nearest."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
     @F.arrow_udf("array<int>")
@@ -93,13 +99,12 @@ def with_lists(vectors: DataFrame, centroids: Centroids, width: int, ratio: floa
         out = []
         for i in range(0, len(column), 256):
             part = column.slice(i, 256)
-            rows = unit(part.flatten().to_numpy().reshape(len(part), -1))
-            found, distance = shared.value.search(rows, width)
+            found, distance = shared.value.search(unit(matrix(part)), width)
             keep = distance <= ratio * distance[:, :1]
             out += [own[k].tolist() for own, k in zip(found, keep)]
         return pa.array(out, pa.list_(pa.int32()))
 
-    return vectors.withColumn("list", F.explode(lists("vector")))
+    return vectors.withColumn("lists", lists("vector"))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int = 128, sample_rows: int = 20_000,
@@ -113,7 +118,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int = 128
     """
     spark = vectors.sparkSession
     usable = (F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)) & F.exists("vector", lambda x: x != 0))
-    vectors, queries = (df.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).where(usable) for df in (vectors, queries))
+    # Single precision stays as it is on the way to the tasks, at half the bytes.
+    kind = "array<float>" if {df.schema["vector"].dataType.simpleString() for df in (vectors, queries)} == {"array<float>"} else "array<double>"
+    vectors, queries = (df.select(F.col("vec_id").cast("long"), F.col("vector").cast(kind)).where(usable) for df in (vectors, queries))
     size = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if size is None:
         return spark.createDataFrame([], RESULT)
@@ -124,15 +131,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int = 128
     sample = vectors.orderBy(F.xxhash64("vector")).limit(sample_rows).select("vector").collect()
     centroids = Centroids.fit(unit(np.array([r["vector"] for r in sample])), lists)
 
-    listed = with_lists(distinct, centroids, copies, boundary)
-    asked = with_lists(queries, centroids, probes, spread)
+    # Lists are searched once, though they are both counted and compared.
+    listed = stored(with_lists(distinct, centroids, copies, boundary), "listed")
+    asked = stored(with_lists(queries, centroids, probes, spread), "asked")
     # Large lists are split on both sides, and every block of queries meets every block of vectors.
-    sizes = {name: {r["list"]: r["count"] for r in df.groupBy("list").count().collect()} for name, df in (("listed", listed), ("asked", asked))}
+    sizes = {name: {r["list"]: r["count"] for r in df.select(F.explode("lists").alias("list")).groupBy("list").count().collect()} for name, df in (("listed", listed), ("asked", asked))}
     blocks = spark.createDataFrame([(i, n // LIST_BLOCK + 1, sizes["asked"].get(i, 0) // QUERY_BLOCK + 1) for i, n in sizes["listed"].items()],
                                    "list int, of_listed int, of_asked int")
 
     def blocked(df: DataFrame, own: str, other: str) -> DataFrame:
-        return (df.join(F.broadcast(blocks), "list")
+        return (df.withColumn("list", F.explode("lists")).join(F.broadcast(blocks), "list")
                 .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"of_{own}")).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"of_{other}") - 1)))
                 .select("list", "listed", "asked", "vec_id", "vector").groupBy("list", "listed", "asked"))
@@ -141,7 +149,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int = 128
         ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
         out: list[tuple] = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(ids) and len(query_ids):
-            own, asked = (t["vector"].combine_chunks().flatten().to_numpy().reshape(len(t), -1) for t in (rows, queries))
+            own, asked = (matrix(t["vector"].combine_chunks()) for t in (rows, queries))
             lengths, asked_lengths = np.linalg.norm(own, axis=1), np.linalg.norm(asked, axis=1)
             most = min(2 * k + 2, len(ids))
             for i in range(0, len(asked), 256):
