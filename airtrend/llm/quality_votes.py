@@ -103,14 +103,15 @@ def train_voters(documents: DataFrame, labels: DataFrame, per_label: int = 1500,
     def terms(texts: pa.Array) -> pa.Array:
         return pa.array([term_vector(x.as_py()).astype(np.float16).tobytes() for x in texts], pa.binary())
 
-    # At most twice `per_label` rows of a few kilobytes.
+    # At most twice `per_label` rows of a few kilobytes, also where an id is repeated.
     texts = documents.where("text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    rows = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "label", terms("text").alias("terms")).collect()
+    found = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "label", terms("text").alias("terms"))
+    rows = found.groupBy("doc_id", "label").agg(F.min("terms").alias("terms")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["terms"]))
-    found = np.array([r["label"] for r in rows], dtype=np.int64)
-    stands_for = np.array([sizes[label] / (found == label).sum() for label in found.tolist()])
+    marks = np.array([r["label"] for r in rows], dtype=np.int64)
+    stands_for = np.array([sizes[label] / (marks == label).sum() for label in marks.tolist()])
     vectors = np.frombuffer(b"".join(r["terms"] for r in rows), dtype=np.float16).reshape(-1, TRIPLES + MARKS).astype(np.float32)
-    return fit_voters(vectors, found, stands_for, dimensions, neighbours)
+    return fit_voters(vectors, marks, stands_for, dimensions, neighbours)
 
 
 def quality_score(text: Column, voters: Voters, spark: SparkSession) -> Column:
