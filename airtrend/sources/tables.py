@@ -53,8 +53,13 @@ class TableStore:
             return False
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the table with ``df`` and return the table as written."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        """Replace the table with ``df`` and return the table as written.
+
+        Rows of a partition meet before the write, so it gets few files; a
+        large partition is still written by several tasks.
+        """
+        rows = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

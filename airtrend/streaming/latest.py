@@ -1,10 +1,11 @@
 """Streaming winners per site-day, and monthly statistics over them.
 
-The stream keeps one winner per site-day in the state store (a grouped max
-over the ordering struct, update mode), with no watermark: a correction of
-any age replaces the earlier value. Each micro-batch publishes the changed
-site-days into the ``latest_readings`` table (only the touched year
-partitions are rewritten) and recomputes the touched months.
+The ``latest_readings`` table is the stream's only memory: each micro-batch
+is reduced to its winners, which compete with those in the table, so no state
+store grows with the number of site-days. There is no watermark: a correction
+of any age replaces the earlier value, and a batch that is run again changes
+nothing. Only the touched year partitions are rewritten, and the touched months
+are computed anew.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airtrend.operators.winners import STAGING_KEYS, STAGING_ORDER
+from airtrend.operators.winners import staging_winners
 from airtrend.sources.tables import TableStore
 from airtrend.streaming.changes import staging_stream
 
@@ -39,24 +40,21 @@ STREAM_MONTHLY_SCHEMA = T.StructType([
 ])
 
 
-def winners_stream(staging: DataFrame) -> DataFrame:
-    """Running winner per site-day of a staging stream (rows with null key parts left out)."""
-    keyed = staging.where(F.col("year").isNotNull() & F.col("month").isNotNull()
-                          & F.col("day").isNotNull())
-    return (keyed.groupBy(*STAGING_KEYS).agg(F.max(F.struct(*STAGING_ORDER)).alias("w"))
-            .select(*STAGING_KEYS, "w.*").select(*LATEST_COLUMNS))
+def winners(readings: DataFrame) -> DataFrame:
+    """The winning reading of each site-day (rows with null key parts left out)."""
+    return staging_winners(readings, carry=()).select(*LATEST_COLUMNS)
 
 
-def _publish_batch(changed: DataFrame, batch_id: int, store: TableStore) -> None:
-    spark = changed.sparkSession
+def _publish_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
+    spark = batch.sparkSession
     scratch = store.within("_scratch").path(f"latest/batch={batch_id}")
-    changed.write.mode("overwrite").parquet(f"{scratch}/changed")
-    changed = spark.read.parquet(f"{scratch}/changed")
+    winners(batch).write.mode("overwrite").parquet(f"{scratch}/changed")
+    changed = spark.read.schema(LATEST_SCHEMA).parquet(f"{scratch}/changed")
     years = [r[0] for r in changed.select("year").distinct().collect()]
     if not years:
         return
     current = store.read(spark, "latest_readings", LATEST_SCHEMA).where(F.col("year").isin(years))
-    merged = current.join(changed.select(*STAGING_KEYS), STAGING_KEYS, "left_anti").unionByName(changed)
+    merged = winners(current.unionByName(changed))
     merged.write.mode("overwrite").partitionBy("year").parquet(f"{scratch}/latest")
     latest = spark.read.schema(LATEST_SCHEMA).parquet(f"{scratch}/latest").select(*LATEST_COLUMNS)
     months = changed.select("site_code", "year", "month").distinct()
@@ -77,7 +75,7 @@ def run_latest(spark: SparkSession, staging: DataFrame, store: TableStore, check
     """Consume everything pending and publish winners and monthly statistics, then stop."""
     store.ensure(spark, "latest_readings", LATEST_SCHEMA, ["year"])
     store.ensure(spark, "monthly_latest", STREAM_MONTHLY_SCHEMA, ["year"])
-    query = (winners_stream(staging).writeStream.outputMode("update")
+    query = (staging.writeStream
              .foreachBatch(lambda df, bid: _publish_batch(df, bid, store))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
