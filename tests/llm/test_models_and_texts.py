@@ -119,6 +119,15 @@ def test_pages_read_as_shown(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    # Made-up tags with stray quotes.
+    ('<a href="x"">one</a> two <a href="y">three</a>', "one two three"), ("<p title=it's>one</p><p>it's two", "one\n\nit's two"),
+    ("""<a title = 'a > b' "x>one</a>""", "one"), ('<a b="x>y"c=">">one</a>', "one"), ("<a b=>one</a> <a =\">two", "one two"), ('one<a b="> two', "one"),
+])
+def test_quotes_hold_text_only_as_values(html, text):
+    assert visible_text(html) == text
+
+
 @pytest.mark.parametrize("html", ["<a " * 50_000, '<a b="' * 50_000, "<div>" * 50_000 + "x", "<ul><li>a" * 5_000])
 def test_broken_pages_take_linear_time(html):
     visible_text(html)
