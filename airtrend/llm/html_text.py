@@ -1,14 +1,17 @@
 """Visible text of web pages, laid out as a reader would see it.
 
 Tags build a tree of open elements, with the closing tags that HTML lets authors
-leave out. When an element closes, its text goes to its parent: blocks on lines of
-their own, list items with their marks, table cells in aligned columns. Elements
-that a browser would not show are dropped with all they hold.
+leave out. Blocks stand on lines of their own, list items have their marks, table
+cells stand in aligned columns. Elements that a browser would not show are dropped
+with all they hold. Text is written once, with signs for edges and items, and laid
+out at the end, so that deeply nested pages take no longer than flat ones.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 from itertools import zip_longest
 
@@ -34,8 +37,10 @@ IMPLIED = {
 IMPLIED |= {tag: IMPLIED["thead"] for tag in ("tbody", "tfoot")}
 #: A closing tag without its element open inside the nearest of these is ignored.
 FENCES = {"table", "td", "th"}
-#: Deeper elements are read as part of the one around them.
-DEEPEST = 200
+#: Closing tags that also end what is open inside a cell.
+TABLE_TAGS = {"table", "tr", "tbody", "thead", "tfoot"}
+#: Columns that a line is indented by at most. Browsers nest no more than 512 elements, so no page is shown with more.
+WIDEST_INDENT = 1024
 
 #: One attribute. A quote opens a value only right after the equals sign; elsewhere it is an ordinary character.
 ATTRIBUTE = r"""[^ \t\n\r\f/>][^ \t\n\r\f/>=]*+(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^ \t\n\r\f>"'][^ \t\n\r\f>]*+)?+)?+"""
@@ -43,25 +48,65 @@ ATTRIBUTE = r"""[^ \t\n\r\f/>][^ \t\n\r\f/>=]*+(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+(?:
 TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^ \t\n\r\f/>]*+)((?:[ \t\n\r\f/]++|{ATTRIBUTE})*+)(?:>|\Z)", re.DOTALL)
 CONCEALED = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 SPACE = re.compile(r"[ \t\n\r\f]+")
-#: Marks for the edge of a block and of a paragraph; neither can stand in a page's text.
+#: Signs for the edge of a block and of a paragraph; neither can stand in a page's text.
 EDGE, GAP = "\x1e", "\x1d"
-EDGES = re.compile(f"[ {EDGE}{GAP}]*[{EDGE}{GAP}][ {EDGE}{GAP}]*")
+#: Signs before the mark of a list item and after its content. Valid text has no surrogates.
+ITEM, LEFT = "\ud800", "\ud801"
+SIGNS = re.compile(f"([{EDGE}{GAP}{ITEM}{LEFT}][ {EDGE}{GAP}{ITEM}{LEFT}]*)")
+MARK = re.compile(r"- |\d+\. ")
 
 
 class Element:
     __slots__ = ("tag", "hidden", "parts", "rows", "items")
 
-    def __init__(self, tag: str, hidden: bool):
+    def __init__(self, tag: str, hidden: bool, parts: list):
         self.tag, self.hidden = tag, hidden
-        self.parts: list[str] = []
-        self.rows: list[list[str]] = []   # of a table
+        self.parts = parts                # shared with the parent, but for cells
+        self.rows: list[list[list]] = []  # of a table or its row: the parts of each cell
         self.items = 0                    # of a list
 
 
-def laid_out(parts: list[str]) -> str:
-    """Join text, with one line break at block edges and an empty line at paragraph edges."""
-    text = EDGES.sub(lambda m: "\n\n" if GAP in m[0] else "\n", "".join(parts))
-    return re.sub(r"  +", " ", text).replace(" \n", "\n").strip("\n ").replace("\xa0", " ")
+def laid_out(text: str) -> str:
+    """Put signs into effect: a line break at block edges, an empty line at paragraph edges, and items indented.
+
+    Within items, paragraphs have no empty lines between them.
+    """
+    out: list[str] = []
+    indents, gap, item = [0], False, False
+    fresh = True  # the line holds nothing but marks so far
+    for at, piece in enumerate(SIGNS.split(re.sub("  +", " ", text))):
+        if at % 2:
+            for sign in piece:
+                if sign == LEFT:
+                    indents.pop()
+                    fresh = False
+                elif sign == GAP and len(indents) == 1:
+                    gap = True
+            item = piece[-1] == ITEM
+        elif piece not in ("", " "):
+            if not fresh:
+                out[-1] = out[-1].rstrip(" ")
+                out.append(("\n\n" if gap else "\n") + " " * min(indents[-1], WIDEST_INDENT))
+            mark = MARK.match(piece)[0] if item else ""
+            if item:
+                indents.append(indents[-1] + len(mark))
+            fresh, gap = len(piece) == len(mark), False
+            out.append(piece)
+    return "".join(out).strip("\n ").replace("\xa0", " ")
+
+
+def in_one_line(parts: list) -> str:
+    """Text of a table cell, with that of cells within it."""
+    texts, waiting = [], [iter(parts)]
+    while waiting:
+        for part in waiting[-1]:
+            if isinstance(part, list):
+                waiting.append(iter(part))
+                break
+            texts.append(part)
+        else:
+            waiting.pop()
+    return re.sub("  +", " ", SIGNS.sub(" ", "".join(texts)).strip(" ").replace("\xa0", " "))
 
 
 def aligned(rows: list[list[str]]) -> str:
@@ -74,72 +119,83 @@ class Page:
     """The open elements of a page and the text they hold so far."""
 
     def __init__(self):
-        self.open = [Element("", False)]
+        self.open = [Element("", False, [])]
+        #: Where elements of each tag are open, the innermost last.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def nearest(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags; 0, the page itself, if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
     def start(self, tag: str, attributes: str) -> None:
         closes, fences = IMPLIED.get(tag, (None, None))
         if closes is None and tag in BLOCKS:
             closes, fences = {"p"}, FENCES | {"li", "div", "section", "article"}
         if closes:
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at].tag in fences:
-                    break
-                if self.open[at].tag in closes:
-                    self.close_to(at)
+            fence = self.nearest(fences)
+            while (at := self.nearest(closes)) > fence:
+                self.close_to(at)
         top = self.open[-1]
-        if tag == "br":
-            top.parts.append(EDGE)
-        elif tag == "hr":
-            top.parts.append(GAP)
-        elif tag == "img":
-            pass  # its alternative text is not shown
-        elif tag not in VOID and len(self.open) < DEEPEST:
-            self.open.append(Element(tag, top.hidden or tag in HIDDEN or CONCEALED.search(attributes) is not None))
+        if tag in VOID:
+            # The alternative text of an image is not shown.
+            if tag in ("br", "hr") and not top.hidden:
+                top.parts.append(EDGE if tag == "br" else GAP)
+            return
+        own = Element(tag, top.hidden or tag in HIDDEN or CONCEALED.search(attributes) is not None, [] if tag in ("td", "th") else top.parts)
+        if tag == "li" and not own.hidden:
+            around = self.open[self.nearest(("ul", "ol"))]
+            around.items += 1
+            own.parts += [EDGE, ITEM, f"{around.items}. " if around.tag == "ol" else "- "]
+        elif not own.hidden:
+            self.edge(own)
+        self.places[tag].append(len(self.open))
+        self.open.append(own)
+
+    def edge(self, own: Element) -> None:
+        if own.tag in BLOCKS and own.tag != "tr":
+            own.parts.append(GAP if own.tag in PARAGRAPHS else EDGE)
 
     def end(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                return self.close_to(at)
-            if self.open[at].tag in FENCES and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                return None
+        at = self.nearest((tag,))
+        if at and (tag in TABLE_TAGS or at >= self.nearest(FENCES)):
+            self.close_to(at)
 
     def text(self, text: str) -> None:
         top = self.open[-1]
         if text and not top.hidden:
             text = unescape(text).replace(EDGE, " ").replace(GAP, " ")
-            if any(e.tag == "pre" for e in self.open):
+            if self.places["pre"]:
                 top.parts.append(text.replace("\n", EDGE).replace(" ", "\xa0"))
             else:
                 top.parts.append(SPACE.sub(" ", text))
 
     def close_to(self, at: int) -> None:
         while len(self.open) > at:
-            own, parent = self.open.pop(), self.open[-1]
+            own = self.open.pop()
+            self.places[own.tag].pop()
             if own.hidden:
                 continue
             if own.tag in ("td", "th"):
-                row = next((e for e in reversed(self.open) if e.tag in ("tr", "table")), parent)
+                row = self.open[self.nearest(("tr", "table"))]
                 if not row.rows or row.tag == "table":
                     row.rows.append([])
-                row.rows[-1].append(SPACE.sub(" ", laid_out(own.parts)))
+                row.rows[-1].append(own.parts)
             elif own.tag == "tr":
-                table = next((e for e in reversed(self.open) if e.tag == "table"), parent)
-                table.rows += own.rows
-                parent.parts += own.parts
+                self.open[self.nearest(("table",))].rows += own.rows
             elif own.tag == "table":
-                parent.parts += [GAP, *own.parts, EDGE, aligned(own.rows).replace("\n", EDGE).replace("  ", "\xa0\xa0"), GAP]
+                if self.nearest(("td", "th")):
+                    # The cell around it is a single line, in which columns cannot be aligned.
+                    for row in own.rows:
+                        for cell in row:
+                            own.parts += [EDGE, cell]
+                else:
+                    rows = aligned([[in_one_line(cell) for cell in row] for row in own.rows])
+                    own.parts += [EDGE, rows.replace("\n", EDGE).replace("  ", "\xa0\xa0")]
+                self.edge(own)
             elif own.tag == "li":
-                around = next((e for e in reversed(self.open) if e.tag in ("ul", "ol")), parent)
-                around.items += 1
-                mark = f"{around.items}. " if around.tag == "ol" else "- "
-                lines = laid_out(own.parts).replace("\n\n", "\n").split("\n")
-                indent = "\xa0" * len(mark)
-                parent.parts += [EDGE, mark, (EDGE + indent).join(line.replace("  ", "\xa0\xa0") for line in lines), EDGE]
-            elif own.tag in BLOCKS:
-                edge = GAP if own.tag in PARAGRAPHS else EDGE
-                parent.parts += [edge, *own.parts, edge]
+                own.parts += [LEFT, EDGE]
             else:
-                parent.parts += own.parts
+                self.edge(own)
 
 
 def visible_text(html: str | None) -> str:
@@ -163,7 +219,7 @@ def visible_text(html: str | None) -> str:
             at = end
     page.text(html[at:])
     page.close_to(1)
-    return laid_out(page.open[0].parts)
+    return laid_out("".join(page.open[0].parts))
 
 
 def rendered(html: Column) -> Column:

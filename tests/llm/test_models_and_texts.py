@@ -128,7 +128,17 @@ def test_quotes_hold_text_only_as_values(html, text):
     assert visible_text(html) == text
 
 
-@pytest.mark.parametrize("html", ["<a " * 50_000, '<a b="' * 50_000, "<div>" * 50_000 + "x", "<ul><li>a" * 5_000])
+@pytest.mark.parametrize("opened", ["<font>", "<b>", "<div>"])
+def test_depth_changes_nothing(opened):
+    html = ("<script>no</script><div hidden><div>no</div>no</div>a<ol><li>b<ul><li>c</ul><li>d</ol>"
+            "<table><tr><td>e<td>f<tr><td>long<td><table><tr><td>g<td>h</table></table>i")
+    text = "a\n\n1. b\n   - c\n2. d\n\ne     f\nlong  g h\n\ni"
+    assert visible_text(html) == text
+    assert visible_text(opened * 3_000 + html) == text
+
+
+@pytest.mark.parametrize("html", ["<a " * 50_000, '<a b="' * 50_000, "<div>" * 50_000 + "x", "<ul><li>a" * 5_000,
+                                  "<font>a<p>b" * 50_000, "<table><tr><td>a" * 50_000, "<font>" * 50_000 + "<p>a</i>" * 50_000, "<b> </b>" * 50_000])
 def test_broken_pages_take_linear_time(html):
     visible_text(html)
 
