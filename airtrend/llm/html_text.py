@@ -21,17 +21,18 @@ from pyspark.sql import functions as F
 
 from airtrend.sources.tables import read_table
 
-HIDDEN = set("head title script style template noscript svg math iframe object canvas audio video datalist select textarea button".split())
+#: Formulas are shown, but not the source text and the blanks that they carry along.
+HIDDEN = set("head title script style template noscript svg iframe object canvas audio video datalist annotation annotation-xml mphantom".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is plain text up to their own closing tag.
 RAW = set("script style textarea title iframe noscript xmp".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr fieldset".split())
-BLOCKS = PARAGRAPHS | set("address article aside body center dd details dialog div dt figcaption footer form header html legend li main nav section summary tr caption".split())
+BLOCKS = PARAGRAPHS | set("address article aside body center dd details dialog div dt figcaption footer form header html legend li main nav section summary tr caption option optgroup".split())
 #: An opening tag closes these open elements, searched no further out than the fences.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "thead": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}), "option": ({"option"}, {"select"}),
+    "thead": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}), "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
     "body": ({"head"}, set()),
 }
 IMPLIED |= {tag: IMPLIED["thead"] for tag in ("tbody", "tfoot")}
@@ -42,11 +43,14 @@ TABLE_TAGS = {"table", "tr", "tbody", "thead", "tfoot"}
 #: Columns that a line is indented by at most. Browsers nest no more than 512 elements, so no page is shown with more.
 WIDEST_INDENT = 1024
 
-#: One attribute. A quote opens a value only right after the equals sign; elsewhere it is an ordinary character.
-ATTRIBUTE = r"""[^ \t\n\r\f/>][^ \t\n\r\f/>=]*+(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^ \t\n\r\f>"'][^ \t\n\r\f>]*+)?+)?+"""
+#: One attribute: its name and its value. A quote opens a value only right after the equals sign; elsewhere it is an ordinary character.
+ATTRIBUTE = r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+("[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^ \t\n\r\f>"'][^ \t\n\r\f>]*+)?+)?+"""
+ATTRIBUTES = re.compile(ATTRIBUTE)
 #: A comment, a declaration, or a tag. What is left open reaches to the end of the page, as in a browser.
 TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^ \t\n\r\f/>]*+)((?:[ \t\n\r\f/]++|{ATTRIBUTE})*+)(?:>|\Z)", re.DOTALL)
-CONCEALED = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+#: Only tags with one of these words can hide their element or show it again.
+MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Signs for the edge of a block and of a paragraph; neither can stand in a page's text.
 EDGE, GAP = "\x1e", "\x1d"
@@ -56,11 +60,30 @@ SIGNS = re.compile(f"([{EDGE}{GAP}{ITEM}{LEFT}][ {EDGE}{GAP}{ITEM}{LEFT}]*)")
 MARK = re.compile(r"- |\d+\. ")
 
 
+def visibility(attributes: str) -> tuple[bool, str | None]:
+    """Whether a tag's attributes take its element off the page, and the ``visibility`` they give it.
+
+    Of attributes with the same name the first counts, of style properties the last.
+    """
+    if not MAY_HIDE.search(attributes):
+        return False, None
+    values: dict[str, str] = {}
+    for name, value in ATTRIBUTES.findall(attributes):
+        values.setdefault(name.lower(), value[1:].removesuffix(value[0]) if value[:1] in ("'", '"') else value)
+    style = {}
+    for declaration in COMMENT.sub("", unescape(values.get("style", "")).lower()).split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.partition("!")[0].strip()
+    return style.get("display", "none" if "hidden" in values else "") == "none", style.get("visibility")
+
+
 class Element:
-    __slots__ = ("tag", "hidden", "parts", "rows", "items")
+    __slots__ = ("tag", "hidden", "blank", "parts", "rows", "items")
 
-    def __init__(self, tag: str, hidden: bool, parts: list):
-        self.tag, self.hidden = tag, hidden
+    def __init__(self, tag: str, hidden: bool, blank: bool, parts: list):
+        self.tag = tag
+        self.hidden = hidden              # with all it holds
+        self.blank = blank                # keeps its place, and elements in it can be visible again
         self.parts = parts                # shared with the parent, but for cells
         self.rows: list[list[list]] = []  # of a table or its row: the parts of each cell
         self.items = 0                    # of a list
@@ -119,7 +142,7 @@ class Page:
     """The open elements of a page and the text they hold so far."""
 
     def __init__(self):
-        self.open = [Element("", False, [])]
+        self.open = [Element("", False, False, [])]
         #: Where elements of each tag are open, the innermost last.
         self.places: defaultdict[str, list[int]] = defaultdict(list)
 
@@ -141,11 +164,13 @@ class Page:
             if tag in ("br", "hr") and not top.hidden:
                 top.parts.append(EDGE if tag == "br" else GAP)
             return
-        own = Element(tag, top.hidden or tag in HIDDEN or CONCEALED.search(attributes) is not None, [] if tag in ("td", "th") else top.parts)
+        gone, visible = visibility(attributes)
+        blank = {"hidden": True, "collapse": True, "visible": False}.get(visible, top.blank)
+        own = Element(tag, top.hidden or tag in HIDDEN or gone, blank, [] if tag in ("td", "th") else top.parts)
         if tag == "li" and not own.hidden:
             around = self.open[self.nearest(("ul", "ol"))]
             around.items += 1
-            own.parts += [EDGE, ITEM, f"{around.items}. " if around.tag == "ol" else "- "]
+            own.parts += [EDGE] if blank else [EDGE, ITEM, f"{around.items}. " if around.tag == "ol" else "- "]
         elif not own.hidden:
             self.edge(own)
         self.places[tag].append(len(self.open))
@@ -162,9 +187,9 @@ class Page:
 
     def text(self, text: str) -> None:
         top = self.open[-1]
-        if text and not top.hidden:
+        if text and not top.hidden and not top.blank:
             text = unescape(text).replace(EDGE, " ").replace(GAP, " ")
-            if self.places["pre"]:
+            if self.places["pre"] or top.tag == "textarea":
                 top.parts.append(text.replace("\n", EDGE).replace(" ", "\xa0"))
             else:
                 top.parts.append(SPACE.sub(" ", text))
@@ -193,7 +218,7 @@ class Page:
                     own.parts += [EDGE, rows.replace("\n", EDGE).replace("  ", "\xa0\xa0")]
                 self.edge(own)
             elif own.tag == "li":
-                own.parts += [LEFT, EDGE]
+                own.parts += [EDGE] if own.blank else [LEFT, EDGE]
             else:
                 self.edge(own)
 
@@ -204,7 +229,7 @@ def visible_text(html: str | None) -> str:
     while found := TOKEN.search(html, at):
         page.text(html[at:found.start()])
         at = found.end()
-        closing, tag, attributes = found.groups()
+        closing, tag, attributes = found.group(1, 2, 3)
         if not tag:
             continue
         tag = tag.lower()

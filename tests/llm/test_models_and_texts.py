@@ -128,6 +128,21 @@ def test_quotes_hold_text_only_as_values(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<a title="A hidden gem">a</a><i class="flex hidden md:flex">b</i><i aria-hidden="true">c</i><i data-x="display:none">d</i>', "abcd"),
+    ("a<i hidden>b</i><i HIDDEN=''>c</i><i class=x hidden=until-found>d</i><i style='color:red; Display : NONE !important'>e</i>f", "af"),
+    ("<i hidden style='display:inline'>a</i><i style='display:none;display:inline'>b</i><i style='/*;display:none;*/'>c</i>", "abc"),
+    ("a<b style='visibility:hidden'>b<i style='visibility:visible'>c</i>d</b>e", "ace"),
+    ("<table><tr><td>a<td style=visibility:hidden>b<td>c<tr><td>d<td>e<td>f</table>", "a     c\nd  e  f"),
+    ("<ul><li>a<li style=visibility:hidden>b<li>c</ul>", "- a\n- c"),
+    ("<button>Send</button> <textarea>a  &lt;b>\nc</textarea>", "Send a  <b>\nc"),
+    ("<select><option>one<option>two<optgroup><option>three</select>", "one\ntwo\nthree"),
+    ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='application/x-tex'>x=2</annotation></semantics></math>", "x=2"),
+])
+def test_all_that_a_browser_shows_is_kept(html, text):
+    assert visible_text(html) == text
+
+
 @pytest.mark.parametrize("opened", ["<font>", "<b>", "<div>"])
 def test_depth_changes_nothing(opened):
     html = ("<script>no</script><div hidden><div>no</div>no</div>a<ol><li>b<ul><li>c</ul><li>d</ol>"
