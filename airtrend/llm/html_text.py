@@ -40,6 +40,8 @@ IMPLIED |= {tag: IMPLIED["thead"] for tag in ("tbody", "tfoot")}
 FENCES = {"table", "td", "th"}
 #: Closing tags that also end what is open inside a cell.
 TABLE_TAGS = {"table", "tr", "tbody", "thead", "tfoot"}
+#: Opening tags that mean nothing outside a table; what follows them is text like any other.
+TABLE_PARTS = {"caption", "tbody", "thead", "tfoot", "tr", "td", "th"}
 #: Columns that a line is indented by at most. Browsers nest no more than 512 elements, so no page is shown with more.
 WIDEST_INDENT = 1024
 
@@ -151,6 +153,8 @@ class Page:
         return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag in TABLE_PARTS and not self.places["table"]:
+            return
         closes, fences = IMPLIED.get(tag, (None, None))
         if closes is None and tag in BLOCKS:
             closes, fences = {"p"}, FENCES | {"li", "div", "section", "article"}

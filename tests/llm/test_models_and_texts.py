@@ -143,6 +143,14 @@ def test_all_that_a_browser_shows_is_kept(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<tr><td>x</td></tr>", "x"), ("a <td>b</td> <th>c", "a b c"), ("<div><tr><td>x</td> <td>y</td></tr></div>z", "x y\nz"),
+    ("<table><tr><td>a</table></table><tr><td>b</td></tr>", "a\n\nb"),
+])
+def test_cells_outside_a_table_are_text(html, text):
+    assert visible_text(html) == text
+
+
 @pytest.mark.parametrize("opened", ["<font>", "<b>", "<div>"])
 def test_depth_changes_nothing(opened):
     html = ("<script>no</script><div hidden><div>no</div>no</div>a<ol><li>b<ul><li>c</ul><li>d</ol>"
