@@ -153,6 +153,22 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """Keep one row of each near-duplicate group, with all its columns.
+
+    It is the row with the smallest doc_id, and one without an id only where no
+    other is left. Rows are told apart by a key of their own, so ids may be null
+    or repeated. Groups are those of ``near_duplicates``.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), F.monotonically_increasing_id().alias("row"))
+    # Written once, as a row's key can differ when it is made again.
+    rows = stored(documents.select(F.struct("*").alias("document"), place.alias("place"), fingerprints(F.col("text"), shingle).alias("fingerprint")), "rows")
+    prints = stored(rows.groupBy("fingerprint").agg(F.min("place").alias("first")).select("fingerprint", "first", F.col("first.row").alias("node")), "distinct")
+    groups = components(links(prints, max_bits))
+    first = prints.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    return rows.withColumn("row", F.col("place.row")).join(first.select("first.row"), "row", "left_semi").select("document.*")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, four bits."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airtrend.llm.packing import pack_documents, read_tokenizer
 from airtrend.llm.quality_rules import keep_good
 from airtrend.llm.quality_votes import learned_quality
-from airtrend.llm.simhash import near_duplicates
+from airtrend.llm.simhash import without_near_duplicates
 from airtrend.llm.storage import stored
 from airtrend.sources.tables import read_table
 
@@ -30,9 +30,8 @@ def drop_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group, the one with the smallest id."""
+    return without_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

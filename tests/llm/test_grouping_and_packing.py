@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from airtrend.llm.components import components
 from airtrend.llm.nearest_vectors import nearest
 from airtrend.llm.packing import pack_documents, plan_sequences, read_tokenizer
@@ -51,6 +52,26 @@ def test_near_duplicates_match_brute_force(documents):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, documents):
+    groups = {r["component_id"] for r in near_duplicates(documents).collect()}
+    kept = drop_near_duplicates(spark, documents, "")
+    assert kept.schema.names == documents.schema.names
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(groups)
+    assert drop_near_duplicates(spark, documents.limit(0), "").count() == 0
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_told_apart(spark):
+    # Made-up texts; the second of each pair differs from the first in one word.
+    one, two, three, four = (" ".join(words(seed, 300)) for seed in range(50, 54))
+    near = [text.replace(text.split()[150], "changed", 1) for text in (one, two)]
+    rows = [(None, one), (None, near[0]), (None, two), (7, near[1]), (7, near[1]), (8, three), (8, three), (8, four), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 5 and len({r for r in kept if r[0] is None and r[1]} & {(None, one), (None, near[0])}) == 1
+    assert {r for r in kept if r[0]} == {(7, near[1]), (8, three), (8, four)}
+    assert sum(not r[1] for r in kept) == 1
+
+
 def test_any_close_pair_shares_a_position_set():
     rng = np.random.default_rng(3)
     one = rng.integers(-2**63, 2**63 - 1, 2000)
