@@ -24,6 +24,11 @@ from airtrend.sources.tables import read_table
 LIST_BLOCK = 20_000
 QUERY_BLOCK = 5_000
 
+#: Pairs whose scores are computed at once. It only bounds memory.
+PAIR_BLOCK = 1 << 15
+#: Cosines that differ by less may be equal before rounding.
+ROUNDING = 1e-12
+
 #: Sampled vectors that a list's centroid stands for at least; fewer say little about their surroundings.
 SMALLEST = 64
 #: Centroids that a search keeps at least while it moves through the graph.
@@ -151,19 +156,35 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int = 128
         if len(ids) and len(query_ids):
             own, asked = (matrix(t["vector"].combine_chunks()) for t in (rows, queries))
             lengths, asked_lengths = np.linalg.norm(own, axis=1), np.linalg.norm(asked, axis=1)
-            most = min(2 * k + 2, len(ids))
+            order = np.argsort(ids, kind="stable")
+            ids, own, lengths = ids[order], own[order], lengths[order]
+            directions = (own / lengths[:, None]).T
+            starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+            # One more than asked for, as the query's own row may be among them.
+            nth = max(0, len(starts) - k - 1)
             for i in range(0, len(asked), 256):
-                similar = (asked[i:i + 256] / asked_lengths[i:i + 256, None]) @ (own / lengths[:, None]).T
-                found = np.argpartition(-similar, most - 1, axis=1)[:, :most]
-                query = np.repeat(np.arange(i, i + len(found)), most)
-                at = found.ravel()
+                similar = (asked[i:i + 256] / asked_lengths[i:i + 256, None]) @ directions
+                of_id = similar if len(starts) == len(ids) else np.maximum.reduceat(similar, starts, axis=1)
+                least = np.partition(of_id, nth, axis=1)[:, nth]
+                # All that tie with the last one compete, so that the smallest ids win.
+                query, at = np.nonzero(similar >= least[:, None] - ROUNDING)
+                query += i
                 # The same pair gets the same score in every list.
-                score = (asked[query] * own[at]).sum(axis=1) / (asked_lengths[query] * lengths[at])
-                out.append((query_ids[query], ids[at], score))
+                score = np.concatenate([(asked[q] * own[v]).sum(axis=1) / (asked_lengths[q] * lengths[v])
+                                        for q, v in ((query[j:j + PAIR_BLOCK], at[j:j + PAIR_BLOCK]) for j in range(0, len(at), PAIR_BLOCK))])
+                found = ids[at]
+                first = np.flatnonzero(np.append(True, (query[1:] != query[:-1]) | (found[1:] != found[:-1])))
+                query, found, score = query[first], found[first], np.maximum.reduceat(score, first)
+                other = found != query_ids[query]
+                query, found, score = query[other], found[other], score[other]
+                order = np.lexsort((found, -score, query))
+                query, found, score = query[order], found[order], score[order]
+                best = np.arange(len(query)) - np.searchsorted(query, query) < k
+                out.append((query_ids[query[best]], found[best], score[best]))
         return pa.table({name: np.concatenate(x) for name, x in zip(("query_id", "vec_id", "score"), zip(*out))})
 
     pairs = (blocked(listed, "listed", "asked").cogroup(blocked(asked, "asked", "listed"))
-             .applyInArrow(compare, "query_id long, vec_id long, score double").where("query_id <> vec_id")
+             .applyInArrow(compare, "query_id long, vec_id long, score double")
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

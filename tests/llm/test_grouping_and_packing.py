@@ -143,3 +143,11 @@ def test_nearest_finds_what_brute_force_finds(spark):
     assert hits >= 0.9 * len(found) and found.query_id.nunique() == 45
     assert found[found.query_id == 50].vec_id.tolist() == [51, 52, 53, 54, 55]
     assert nearest(table.limit(0), table).count() == 0
+
+
+def test_ties_go_to_the_smallest_ids(spark):
+    # Every vector has the same cosine to the query: its first number and one other are set.
+    rows = [(1000, [1.0] + [0.0] * 40)] + [(i, [1.0] + [float(j == i * 7 % 40) for j in range(40)]) for i in range(40)]
+    table = spark.createDataFrame(rows[::-1], "vec_id long, vector array<double>")
+    found = nearest(table, table.where("vec_id = 1000")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [0, 1, 2, 3, 4]
