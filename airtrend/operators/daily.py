@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrend.functions.dates import calendar_date
@@ -68,3 +68,32 @@ def daily_change(df: DataFrame, by: Sequence[str], value: str = "value",
     """Absolute change from the calendar day before (null across a gap)."""
     with_prev = value_days_before(df, by, 1, value, "_prev")
     return with_prev.withColumn(out, F.col(value) - F.col("_prev")).drop("_prev")
+
+
+CHANGES = ["daily_change", "daily_pct_change", "weekly_pct_change"]
+
+
+def refreshed_changes(stored: DataFrame, fresh: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Changes since the day before and the week before, after some days got new values.
+
+    ``stored`` has the series keys, date, value and the columns of ``CHANGES`` as
+    they were, ``fresh`` the keys, date and value of new or corrected days. Each
+    day passes its value on to itself and to the days one and seven later. Only
+    days that are reached by a fresh value are computed anew; the others keep
+    what was stored.
+    """
+    known = stored.select(*by, "date", F.struct(F.lit(False).alias("fresh"), "value").alias("at"), F.struct(*CHANGES).alias("before"))
+    corrected = fresh.select(*by, "date", F.struct(F.lit(True).alias("fresh"), "value").alias("at"))
+    passed = (known.unionByName(corrected, allowMissingColumns=True)
+              .withColumn("lag", F.explode(F.array(*map(F.lit, (0, 1, 7)))))
+              .withColumn("date", F.date_add("date", F.col("lag"))))
+
+    def at(lag: int, column: str = "at") -> Column:
+        return F.max(F.when(F.col("lag") == lag, F.col(column)))
+
+    days = passed.groupBy(*by, "date").agg(
+        at(0).alias("own"), at(1).alias("day_ago"), at(7).alias("week_ago"), at(0, "before").alias("before"), F.bool_or("at.fresh").alias("reached"))
+    value, day_ago, week_ago = (F.col(f"{c}.value") for c in ("own", "day_ago", "week_ago"))
+    anew = [value - day_ago, pct_change(value, day_ago), pct_change(value, week_ago)]
+    return days.where("own is not null").select(*by, "date", value.alias("value"), *[
+        F.when(F.col("reached"), c).otherwise(F.col(f"before.{name}")).alias(name) for name, c in zip(CHANGES, anew)])

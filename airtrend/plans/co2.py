@@ -7,7 +7,7 @@ run log. Each job writes the table its step owns and returns its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airtrend.functions.dates import calendar_date
@@ -18,8 +18,9 @@ from airtrend.operators import stats as stats_ops
 from airtrend.operators.guards import require_unique
 from airtrend.operators.ranking import recent_runs as recent_runs_op
 from airtrend.operators.winners import STAGING_KEYS, latest_per_key, staging_winners
-from airtrend.plans.common import inputs, job_store, write_observed
+from airtrend.plans.common import inputs, job_store
 from airtrend.schemas import DAILY_CO2_SCHEMA, HARMONIZED_COLUMNS
+from airtrend.sources.runs import run_log
 from airtrend.sources.tables import TableStore
 
 SITE = ["site_code"]
@@ -185,12 +186,19 @@ def full_rebuild(spark: SparkSession, tables_dir: str, store: TableStore | None
     return base.within("analytics").replace(stats, "monthly_co2")
 
 
+def _stored_target(spark, tables_dir, store) -> tuple[TableStore, DataFrame]:
+    """The store and its harmonized table; one that has none yet starts with the input."""
+    target = job_store(spark, store).within("harmonized")
+    if target.exists(spark, "co2_harmonized"):
+        return target, target.read(spark, "co2_harmonized")
+    return target, inputs(spark, tables_dir, "co2_harmonized")[0]
+
+
 def normalize_column(spark: SparkSession, tables_dir: str, reference: float = REFERENCE_PPM,
                      store: TableStore | None = None) -> DataFrame:
     """Recompute normalized_co2 = co2_emission / reference and write the table back."""
-    (harmonized,) = inputs(spark, tables_dir, "co2_harmonized")
+    target, harmonized = _stored_target(spark, tables_dir, store)
     out = merge_ops.with_normalized(harmonized.select(*HARMONIZED_COLUMNS), reference)
-    target = job_store(spark, store).within("harmonized")
     return target.replace(out, "co2_harmonized", ["year"]).select(*HARMONIZED_COLUMNS)
 
 
@@ -202,40 +210,54 @@ def insert_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_ops.insert_select(harmonized, rows)
 
 
-def _merge_and_write(spark, target, source, keys, order, store, name="co2_harmonized"):
-    merged = merge_ops.upsert(target, source, keys, ["co2_emission"], order_by=order, marker=True)
-    written, metrics = write_observed(
-        merged, job_store(spark, store).within("harmonized"), name,
-        {"rows_updated": F.count_if(F.col(merge_ops.MATCHED) == F.lit(True)),
-         "rows_inserted": F.count_if(F.col(merge_ops.MATCHED).isNull())}, ["year"])
-    return written.select(*HARMONIZED_COLUMNS), metrics
+def _merge_and_write(spark, tables_dir, keys, order, store) -> tuple[DataFrame, dict]:
+    """Merge staging into the store's harmonized table, in its place; also count the rows."""
+    (staging,) = inputs(spark, tables_dir, "co2_staging")
+    store, target = _stored_target(spark, tables_dir, store)
+    merged = merge_ops.upsert(target, staging, keys, ["co2_emission"], order_by=order, marker=True)
+    counts = Observation("merge")
+    watched = merged.observe(counts, F.count_if(F.col(merge_ops.MATCHED)).alias("rows_updated"),
+                             F.count_if(F.col(merge_ops.MATCHED).isNull()).alias("rows_inserted"))
+    return store.replace(watched.select(*HARMONIZED_COLUMNS), "co2_harmonized", ["year"]), counts.get
 
 
 def upsert_by_day(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Merge all staging rows into the harmonized table on site and calendar day."""
-    harmonized, staging = inputs(spark, tables_dir, "co2_harmonized", "co2_staging")
-    out, _ = upsert_by_day_counts(spark, harmonized, staging, store)
-    return out
+    """Merge all staging rows into the harmonized table on site and calendar day.
 
+    With the same store, each merge builds on the last one.
+    """
+    return upsert_by_day_counts(spark, tables_dir, store)[0]
 
-def upsert_by_day_counts(spark, harmonized, staging, store=None) -> tuple[DataFrame, dict]:
+
+def upsert_by_day_counts(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> tuple[DataFrame, dict]:
     """The day-keyed merge, returning the merged table and rows updated and inserted."""
-    return _merge_and_write(spark, harmonized, staging, STAGING_KEYS,
-                            ["load_id", "co2_emission", "decimal_date"], store)
+    return _merge_and_write(spark, tables_dir, STAGING_KEYS, ["load_id", "co2_emission", "decimal_date"], store)
 
 
 def upsert_by_year(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """The scheduled merge keyed on site and year: one winner per site-year."""
+    return _merge_and_write(spark, tables_dir, ["site_code", "year"], ["load_id", "month", "day", "co2_emission"], store)[0]
+
+
+def add_column(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Give a stored table of readings its normalized column, then append staging rows that fill it.
+
+    Files stored before stay as they are; their rows read null in the new column.
+    """
     harmonized, staging = inputs(spark, tables_dir, "co2_harmonized", "co2_staging")
-    out, _ = _merge_and_write(spark, harmonized, staging, ["site_code", "year"],
-                              ["load_id", "month", "day", "co2_emission"], store)
-    return out
+    target = job_store(spark, store).within("harmonized")
+    target.replace(harmonized.select(*HARMONIZED_COLUMNS).drop("normalized_co2"), "readings")
+    target.add_column(spark, "readings", "normalized_co2", "double")
+    target.append(harmonize(staging), "readings")
+    return target.read(spark, "readings")
+
 
+def recent_runs(spark: SparkSession, tables_dir: str, n: int = 10, store: TableStore | None = None) -> DataFrame:
+    """The ten most recent task runs by completion time, unfinished runs first.
 
-def recent_runs(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The ten most recent task runs by completion time, unfinished runs first."""
-    (log,) = inputs(spark, tables_dir, "run_log")
-    return recent_runs_op(log, n)
+    With a store, these are the runs that its own jobs logged.
+    """
+    return recent_runs_op(run_log(spark, store) if store else inputs(spark, tables_dir, "run_log")[0], n)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -434,3 +456,10 @@ SELECT s.site_code, s.year, s.month, s.day, s.decimal_date, s.co2_emission, CAST
 FROM co2_staging s
 WHERE NOT EXISTS (SELECT 1 FROM co2_harmonized t WHERE t.site_code = s.site_code AND t.year = s.year)
 """
+
+ADD_COLUMN_SQL = """
+SELECT site_code, year, month, day, decimal_date, co2_emission, CAST(NULL AS DOUBLE) AS normalized_co2
+FROM co2_harmonized
+UNION ALL
+SELECT site_code, year, month, day, decimal_date, co2_emission, co2_emission / 400.0 FROM co2_staging
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airtrend.operators.winners import staging_winners
+from airtrend.sources.files import scratch
 from airtrend.sources.tables import TableStore
 from airtrend.streaming.changes import staging_stream
 
@@ -46,29 +47,25 @@ def winners(readings: DataFrame) -> DataFrame:
 
 
 def _publish_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
+    """Merge one batch; both tables change together, so a batch that was stopped midway just runs again."""
     spark = batch.sparkSession
-    scratch = store.within("_scratch").path(f"latest/batch={batch_id}")
-    winners(batch).write.mode("overwrite").parquet(f"{scratch}/changed")
-    changed = spark.read.schema(LATEST_SCHEMA).parquet(f"{scratch}/changed")
-    years = [r[0] for r in changed.select("year").distinct().collect()]
-    if not years:
-        return
-    current = store.read(spark, "latest_readings", LATEST_SCHEMA).where(F.col("year").isin(years))
-    merged = winners(current.unionByName(changed))
-    merged.write.mode("overwrite").partitionBy("year").parquet(f"{scratch}/latest")
-    latest = spark.read.schema(LATEST_SCHEMA).parquet(f"{scratch}/latest").select(*LATEST_COLUMNS)
-    months = changed.select("site_code", "year", "month").distinct()
-    fresh = (latest.join(months, ["site_code", "year", "month"], "left_semi")
-             .groupBy("site_code", "year", "month")
-             .agg(F.avg("co2_emission").alias("avg_co2"), F.max("co2_emission").alias("max_co2"),
-                  F.min("co2_emission").alias("min_co2"), F.count(F.lit(1)).alias("n_days")))
-    kept = (store.read(spark, "monthly_latest", STREAM_MONTHLY_SCHEMA).where(F.col("year").isin(years))
-            .join(months, ["site_code", "year", "month"], "left_anti"))
-    kept.unionByName(fresh).write.mode("overwrite").partitionBy("year").parquet(f"{scratch}/monthly")
-    store.overwrite_partitions(latest, "latest_readings", ["year"])
-    monthly = spark.read.schema(STREAM_MONTHLY_SCHEMA).parquet(f"{scratch}/monthly")
-    store.overwrite_partitions(monthly.select(*STREAM_MONTHLY_SCHEMA.fieldNames()), "monthly_latest",
-                               ["year"])
+    with scratch(spark, "latest") as folder, store.together(spark) as tables:
+        winners(batch).write.parquet(folder)
+        changed = spark.read.schema(LATEST_SCHEMA).parquet(folder)
+        # A short list, bounded by the calendar.
+        years = [r[0] for r in changed.select("year").distinct().collect()]
+        if not years:
+            return
+        of_years = F.col("year").isin(years)
+        tables.overwrite_partitions(winners(tables.read(spark, "latest_readings").where(of_years).unionByName(changed)), "latest_readings")
+        months = changed.select("site_code", "year", "month").distinct()
+        fresh = (tables.read(spark, "latest_readings").where(of_years)
+                 .join(months, ["site_code", "year", "month"], "left_semi")
+                 .groupBy("site_code", "year", "month")
+                 .agg(F.avg("co2_emission").alias("avg_co2"), F.max("co2_emission").alias("max_co2"),
+                      F.min("co2_emission").alias("min_co2"), F.count(F.lit(1)).alias("n_days")))
+        kept = tables.read(spark, "monthly_latest").where(of_years).join(months, ["site_code", "year", "month"], "left_anti")
+        tables.overwrite_partitions(kept.unionByName(fresh), "monthly_latest")
 
 
 def run_latest(spark: SparkSession, staging: DataFrame, store: TableStore, checkpoint: str) -> None:

@@ -2,39 +2,43 @@
 
 Each micro-batch of the change stream goes through ``apply_batch``:
 
-1. rows with a null year, month or day are written aside (quarantine);
+1. rows with a null year, month or day are set aside (quarantine);
 2. the rest reduce to one winner per site-day (highest load, then larger
    measure, then larger decimal date);
 3. winners are compared with the winners kept from earlier batches (the
    ``merge_state`` table), so a batch never overwrites a newer reading with
    an older one;
-4. only the year partitions holding changed site-days are rewritten in the
-   harmonized table, the state table and the monthly table;
-5. one run-log row per batch records rows inserted and updated.
-
-Every output of a batch is first written to a scratch folder keyed by the
-batch id, followed by a commit marker, and only then published with dynamic
-partition overwrite. A replayed batch whose marker exists republishes the
-same scratch copy, so a replay or restart leaves the tables unchanged.
+4. only the year partitions holding changed site-days are rewritten, and the
+   analytics tables that the store has follow the changed days;
+5. the run log tells when the batch began and how it ended.
+
+All tables of a batch become visible at once, together with a note of how far
+its stream has got. A batch that was stopped midway has changed nothing and is
+run again; one that was published is not applied twice. The note belongs to the
+stream's own identity, so a new checkpoint starts from its own beginning, and
+the state table keeps rows that come a second time from changing anything.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from airtrend.functions.scalar import normalize
-from airtrend.operators import stats as stats_ops
 from airtrend.operators.winners import STAGING_KEYS, latest_per_key
-from airtrend.schemas import HARMONIZED_COLUMNS, HARMONIZED_SCHEMA, MONTHLY_SCHEMA
+from airtrend.schemas import HARMONIZED_COLUMNS, HARMONIZED_SCHEMA, STAGING_SCHEMA
+from airtrend.sources.files import scratch
+from airtrend.sources.runs import Run
 from airtrend.sources.tables import TableStore
+from airtrend.streaming import derived
 
 REFERENCE_PPM = 400.0
 ORDER = ["load_id", "co2_emission", "decimal_date"]
+TASK = "co2_refresh"
 
 STATE_SCHEMA = T.StructType([
     T.StructField("site_code", T.StringType()),
@@ -48,16 +52,6 @@ STATE_SCHEMA = T.StructType([
     T.StructField("inserted", T.BooleanType()),
 ])
 
-SCRATCH_TARGET_SCHEMA = T.StructType(HARMONIZED_SCHEMA.fields + [T.StructField("_hit", T.BooleanType())])
-
-RUN_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("state", T.StringType()),
-    T.StructField("completed_time", T.TimestampType()),
-    T.StructField("rows_inserted", T.LongType()),
-    T.StructField("rows_updated", T.LongType()),
-])
-
 
 @dataclass(frozen=True)
 class RefreshTables:
@@ -66,9 +60,7 @@ class RefreshTables:
     store: TableStore
     target: str = "co2_harmonized"
     state: str = "merge_state"
-    monthly: str = "monthly_co2"
     quarantine: str = "staging_quarantine"
-    runs: str = "refresh_runs"
 
     def harmonized(self) -> TableStore:
         return self.store.within("harmonized")
@@ -76,29 +68,35 @@ class RefreshTables:
     def analytics(self) -> TableStore:
         return self.store.within("analytics")
 
-    def scratch(self, batch_id: int, part: str) -> str:
-        return self.store.within("_scratch").path(f"batch={batch_id}/{part}")
+    def read_target(self, spark: SparkSession) -> DataFrame:
+        return self.harmonized().read(spark, self.target, HARMONIZED_SCHEMA)
 
 
-def initialize(spark: SparkSession, tables: RefreshTables, harmonized: DataFrame) -> None:
-    """Start the refresh from an existing harmonized table and its monthly statistics.
+def initialize(spark: SparkSession, tables: RefreshTables, harmonized: DataFrame,
+               analytics: tuple[str, ...] = (derived.MONTHLY,)) -> None:
+    """Set up what a merge needs, and the analytics tables that it is to keep current.
 
-    The target comes last: where it exists, the other tables do too.
+    A store without a harmonized table starts with ``harmonized``; one that has it
+    goes on from there. Tables that exist are kept.
     """
-    h = tables.harmonized()
-    h.create_empty(spark, tables.state, STATE_SCHEMA, ["year"])
-    tables.analytics().replace(stats_ops.monthly_stats(harmonized, ["site_code"]), tables.monthly, ["year"])
-    h.replace(harmonized.select(*HARMONIZED_COLUMNS), tables.target, ["year"])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
+    with tables.store.together(spark) as store:
+        own = replace(tables, store=store)
+        if not own.harmonized().exists(spark, own.target):
+            own.harmonized().replace(harmonized.select(*HARMONIZED_COLUMNS), own.target, ["year"])
+        own.harmonized().ensure(spark, own.state, STATE_SCHEMA, ["year"])
+        own.harmonized().ensure(spark, own.quarantine, STAGING_SCHEMA)
+        _follow_other_jobs(spark, own)
+        derived.build_missing(spark, own.analytics(), own.read_target(spark), analytics)
+
+
+def _follow_other_jobs(spark: SparkSession, tables: RefreshTables) -> None:
+    """Compute the analytics tables anew if another job has changed the harmonized table."""
+    version = tables.harmonized().version(spark, tables.target)
+    if tables.store.note(spark, "merged") != version:
+        for name, table in derived.TABLES.items():
+            if tables.analytics().exists(spark, name):
+                table.build(tables.read_target(spark), tables.analytics())
+        tables.store.set_note("merged", version)
 
 
 def _key_cond(keys):
@@ -108,29 +106,35 @@ def _key_cond(keys):
     return cond
 
 
-def _compute(spark: SparkSession, batch: DataFrame, batch_id: int, tables: RefreshTables) -> dict:
-    """Compute every output of one batch into its scratch folder; return counts."""
-    h, a = tables.harmonized(), tables.analytics()
-    keyed = _key_cond(["year", "month", "day"])
-    batch.where(~keyed).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-        "overwrite").parquet(tables.scratch(batch_id, "quarantine"))
-    latest_per_key(batch.where(keyed), STAGING_KEYS, ORDER).write.mode("overwrite").parquet(
-        tables.scratch(batch_id, "winners"))
-    winners = spark.read.parquet(tables.scratch(batch_id, "winners"))
-    # The touched years: a short list, bounded by the calendar.
-    years = [r[0] for r in winners.select("year").distinct().collect()]
-    state = h.read(spark, tables.state, STATE_SCHEMA).where(F.col("year").isin(years))
-    prior = state.select(*STAGING_KEYS, F.struct(*ORDER).alias("_old"), "inserted")
-    cand = winners.join(prior, STAGING_KEYS, "left")
-    changed = cand.where(F.col("_old").isNull() | (F.struct(*ORDER) > F.col("_old")))
-    target = h.read(spark, tables.target, HARMONIZED_SCHEMA).where(F.col("year").isin(years))
-    target_keys = target.select(*STAGING_KEYS).distinct().withColumn("_has_target", F.lit(True))
-    changed = (changed.join(target_keys, STAGING_KEYS, "left")
+def _changed_days(batch: DataFrame, tables: RefreshTables, folder: str) -> DataFrame:
+    """Winners of the batch that are newer than what was merged before, written to ``folder``.
+
+    ``_insert`` tells whether the target lacks the site-day, ``_was_inserted`` whether
+    its row came from a merge.
+    """
+    spark, h = batch.sparkSession, tables.harmonized()
+    latest_per_key(batch, STAGING_KEYS, ORDER).write.parquet(f"{folder}/winners")
+    winners = spark.read.parquet(f"{folder}/winners")
+    years = _years(winners)
+    prior = (h.read(spark, tables.state, STATE_SCHEMA).where(F.col("year").isin(years))
+             .select(*STAGING_KEYS, F.struct(*ORDER).alias("_old"), "inserted"))
+    newer = winners.join(prior, STAGING_KEYS, "left").where(F.col("_old").isNull() | (F.struct(*ORDER) > F.col("_old")))
+    target_keys = (tables.read_target(spark).where(F.col("year").isin(years))
+                   .select(*STAGING_KEYS).distinct().withColumn("_has_target", F.lit(True)))
+    changed = (newer.join(target_keys, STAGING_KEYS, "left")
                .withColumn("_insert", F.col("_has_target").isNull())
                .withColumn("_was_inserted", F.coalesce(F.col("inserted"), F.col("_has_target").isNull())))
-    changed.write.mode("overwrite").parquet(tables.scratch(batch_id, "changed"))
-    changed = spark.read.parquet(tables.scratch(batch_id, "changed"))
+    changed.write.parquet(f"{folder}/changed")
+    return spark.read.parquet(f"{folder}/changed")
+
 
+def _years(days: DataFrame) -> list[int]:
+    """The years of some site-days: a short list, bounded by the calendar."""
+    return [r[0] for r in days.select("year").distinct().collect()]
+
+
+def _merged(target: DataFrame, changed: DataFrame) -> DataFrame:
+    """Target rows with the changed readings, and new rows; ``_hit`` is true, false or, for new rows, null."""
     upd = changed.where(~F.col("_insert")).select(
         *STAGING_KEYS, F.col("co2_emission").alias("_new_v"), F.col("decimal_date").alias("_new_dd"),
         F.col("_was_inserted").alias("_ours"), F.lit(True).alias("_m"))
@@ -147,65 +151,52 @@ def _compute(spark: SparkSession, batch: DataFrame, batch_id: int, tables: Refre
         "site_code", "year", "month", "day", "decimal_date", "co2_emission",
         normalize(F.col("co2_emission"), REFERENCE_PPM).alias("normalized_co2"),
         F.lit(None).cast("boolean").alias("_hit"))
-    new_target = merged_old.unionByName(inserts)
-    new_target.write.mode("overwrite").partitionBy("year").parquet(tables.scratch(batch_id, "target"))
-    written = spark.read.schema(SCRATCH_TARGET_SCHEMA).parquet(tables.scratch(batch_id, "target"))
-    counts = written.agg(F.count_if(F.col("_hit") == F.lit(True)).alias("rows_updated"),
-                         F.count_if(F.col("_hit").isNull()).alias("rows_inserted")).first()
-
-    new_state = (state.join(changed.select(*STAGING_KEYS), STAGING_KEYS, "left_anti")
-                 .unionByName(changed.select(*STAGING_KEYS, *ORDER,
-                                             F.col("_was_inserted").alias("inserted"))))
-    new_state.write.mode("overwrite").partitionBy("year").parquet(tables.scratch(batch_id, "state"))
-
-    months = changed.select("site_code", "year", "month").distinct()
-    fresh = stats_ops.monthly_stats(
-        written.join(months, ["site_code", "year", "month"], "left_semi"), ["site_code"])
-    kept = (a.read(spark, tables.monthly, MONTHLY_SCHEMA).where(F.col("year").isin(years))
-            .join(months, ["site_code", "year", "month"], "left_anti"))
-    kept.unionByName(fresh).write.mode("overwrite").partitionBy("year").parquet(
-        tables.scratch(batch_id, "monthly"))
-
-    run = spark.createDataFrame(
-        [(batch_id, "SUCCEEDED", int(counts["rows_inserted"]), int(counts["rows_updated"]))],
-        "batch_id long, state string, rows_inserted long, rows_updated long").select(
-        "batch_id", "state", F.current_timestamp().alias("completed_time"), "rows_inserted",
-        "rows_updated")
-    run.write.mode("overwrite").parquet(tables.scratch(batch_id, "run"))
-    # Commit marker: written last, so its presence means the scratch copy is whole.
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
-        tables.scratch(batch_id, "_commit"))
-    return {"years": years, "rows_updated": counts["rows_updated"],
-            "rows_inserted": counts["rows_inserted"]}
-
-
-def _publish(spark: SparkSession, batch_id: int, tables: RefreshTables) -> None:
-    """Publish a committed batch from its scratch copy (idempotent)."""
-    h, a = tables.harmonized(), tables.analytics()
-    target = spark.read.schema(SCRATCH_TARGET_SCHEMA).parquet(tables.scratch(batch_id, "target"))
-    if target.limit(1).count():
-        h.overwrite_partitions(target.select(*HARMONIZED_COLUMNS), tables.target, ["year"])
-    state = spark.read.schema(STATE_SCHEMA).parquet(tables.scratch(batch_id, "state"))
-    if state.limit(1).count():
-        h.overwrite_partitions(state, tables.state, ["year"])
-    monthly = spark.read.schema(MONTHLY_SCHEMA).parquet(tables.scratch(batch_id, "monthly"))
-    if monthly.limit(1).count():
-        a.overwrite_partitions(monthly.select(*[f.name for f in MONTHLY_SCHEMA.fields]),
-                               tables.monthly, ["year"])
-    quarantine = spark.read.parquet(tables.scratch(batch_id, "quarantine"))
-    if quarantine.limit(1).count():
-        h.overwrite_partitions(quarantine, tables.quarantine, ["batch_id"])
-    h.overwrite_partitions(spark.read.parquet(tables.scratch(batch_id, "run")), tables.runs,
-                           ["batch_id"])
-
-
-def apply_batch(batch: DataFrame, batch_id: int, tables: RefreshTables) -> DataFrame:
-    """Merge one batch of staging rows; returns this batch's run-log row."""
-    spark = batch.sparkSession
-    if not _exists(spark, tables.scratch(batch_id, "_commit")):
-        _compute(spark, batch, batch_id, tables)
-    _publish(spark, batch_id, tables)
-    return spark.read.parquet(tables.scratch(batch_id, "run"))
+    return merged_old.unionByName(inserts)
+
+
+def _merge(batch: DataFrame, tables: RefreshTables, folder: str) -> tuple[int, int]:
+    """Merge one batch into all tables; return the rows inserted and updated."""
+    spark, h = batch.sparkSession, tables.harmonized()
+    keyed = _key_cond(["year", "month", "day"])
+    h.append(batch.where(~keyed).select(*STAGING_SCHEMA.fieldNames()), tables.quarantine)
+    changed = _changed_days(batch.where(keyed), tables, folder)
+    years = _years(changed)
+    if not years:
+        return 0, 0
+    counts = Observation("merge")
+    merged = _merged(tables.read_target(spark).where(F.col("year").isin(years)), changed).observe(
+        counts, F.count_if(F.col("_hit").isNull()).alias("inserted"), F.count_if(F.col("_hit")).alias("updated"))
+    h.overwrite_partitions(merged.select(*HARMONIZED_COLUMNS), tables.target)
+
+    state = h.read(spark, tables.state, STATE_SCHEMA).where(F.col("year").isin(years))
+    h.overwrite_partitions(
+        state.join(changed.select(*STAGING_KEYS), STAGING_KEYS, "left_anti")
+        .unionByName(changed.select(*STAGING_KEYS, *ORDER, F.col("_was_inserted").alias("inserted"))), tables.state)
+
+    for name, table in derived.TABLES.items():
+        if tables.analytics().exists(spark, name):
+            table.update(tables.read_target(spark), changed, tables.analytics())
+    tables.store.set_note("merged", h.version(spark, tables.target))
+    return counts.get["inserted"], counts.get["updated"]
+
+
+def apply_batch(batch: DataFrame, batch_id: int, tables: RefreshTables, source: str = "batches") -> None:
+    """Merge one batch of staging rows, unless this batch of this ``source`` was merged before."""
+    spark, position = batch.sparkSession, f"merged from {source}"
+    done = tables.store.note(spark, position)
+    if done is not None and done >= batch_id:
+        return
+    run = Run(spark, tables.store, TASK)
+    try:
+        with tables.store.together(spark) as store, scratch(spark, "merge") as folder:
+            own = replace(tables, store=store)
+            _follow_other_jobs(spark, own)
+            inserted, updated = _merge(batch, own, folder)
+            store.set_note(position, batch_id)
+            run.succeeded(store, inserted, updated)
+    except Exception as error:
+        run.failed(error)
+        raise
 
 
 def batch_counts(batch: DataFrame, harmonized: DataFrame) -> DataFrame:
@@ -228,8 +219,14 @@ def batch_counts(batch: DataFrame, harmonized: DataFrame) -> DataFrame:
 
 def run_refresh(spark: SparkSession, stream: DataFrame, tables: RefreshTables, checkpoint: str) -> None:
     """One scheduled firing: merge everything pending, then stop."""
-    query = (stream.writeStream
-             .foreachBatch(lambda df, bid: apply_batch(df, bid, tables))
+    name = f"refresh-{uuid.uuid4().hex}"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # A stream keeps its id in its checkpoint, so a restart has the same one and a new checkpoint another.
+        own = next(query.id for query in spark.streams.active if query.name == name)
+        apply_batch(batch, batch_id, tables, f"stream {own}")
+
+    query = (stream.writeStream.queryName(name).foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

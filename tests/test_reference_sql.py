@@ -2,7 +2,7 @@
 
 import pytest
 
-from airtrend.plans import co2, ingest, monitoring, stations, weather
+from airtrend.plans import co2, ingest, monitoring, refresh, stations, weather
 from airtrend.sources.tables import read_table
 from tests.compare import assert_same
 
@@ -27,6 +27,11 @@ CASES = [
     (co2.insert_select, co2.INSERT_SELECT_SQL),
     (co2.upsert_by_day, co2.UPSERT_BY_DAY_SQL),
     (co2.upsert_by_year, co2.UPSERT_BY_YEAR_SQL),
+    (co2.add_column, co2.ADD_COLUMN_SQL),
+    (refresh.incremental_refresh, refresh.INCREMENTAL_REFRESH_SQL),
+    (refresh.refresh_analytics, refresh.REFRESH_ANALYTICS_SQL),
+    (refresh.refresh_daily_changes, refresh.REFRESH_DAILY_CHANGES_SQL),
+    (refresh.refresh_trend, refresh.REFRESH_TREND_SQL),
     (ingest.stage_listing, ingest.STAGE_LISTING_SQL),
     (weather.request_plan, weather.REQUEST_PLAN_SQL),
     (weather.api_fetch, weather.API_FETCH_SQL),
