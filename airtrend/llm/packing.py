@@ -28,10 +28,11 @@ from airtrend.llm.words import groups, ids_by_word
 from airtrend.sources.tables import read_table
 
 #: Words remembered per worker, and characters looked up together. Both only bound memory.
-REMEMBERED = 500_000
-GROUP_CHARS = 1 << 22
-#: New words that are tokenized in one call.
-TOGETHER = 50_000
+REMEMBERED = 400_000
+GROUP_CHARS = 1 << 20
+#: New words that are tokenized in one call, as one text and each by itself. A call holds all its tokens' texts and places.
+TOGETHER = 10_000
+ALONE = 1_000
 #: Marks that the vocabulary always parts from letters before them.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 WORD_END = "</w>"
@@ -89,8 +90,9 @@ class WordIds:
         return list(map(self.known.__getitem__, words))
 
     def _tokenize(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(words, found))
+        for i in range(0, len(words), ALONE):
+            found = self.tokenizer.encode_batch_fast(words[i:i + ALONE], add_special_tokens=False)
+            self.known.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(words[i:], found))
 
     def _tokenize_letters(self, words: list[str]) -> None:
         """Tokenize many words in one call, and tell them apart by the ids that end a word."""
