@@ -5,8 +5,9 @@ A request is (station_id, datatype, year). Its replies are read by attempt: a
 the final reply is the last one read. A request succeeds when the final reply
 has status 200 and a body that parses as a JSON object.
 
-Settling works on reply metadata only. Its small result picks the bodies where
-they are stored, and each is parsed there, once.
+Settling works on reply metadata only. Nearly every 200 reply is the final one of
+its request, so just the exceptions are looked up: the other bodies are parsed
+where they are stored and never move.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ REQUEST_KEYS = ["station_id", "datatype", "year"]
 RETRY_STATUS = 503
 MAX_ATTEMPTS = 3
 OK_STATUS = 200
+#: Exceptional replies that are sent to every task, eight bytes and two small fields each; more are joined.
+FEW = 200_000
 
 
-def settle_requests(replies: DataFrame) -> DataFrame:
-    """One row per request: its final reply id, status, attempts read and logged copies.
+def read_in_order(replies: DataFrame) -> DataFrame:
+    """Reply metadata with each reply's position in its request and whether it is the final one.
 
     Logged copies of a reply (same reply_id) count once. Replies are read in
     (attempt, reply_id) order.
@@ -38,28 +41,36 @@ def settle_requests(replies: DataFrame) -> DataFrame:
             .withColumn("first_stop", F.min(F.when(F.col("status") != RETRY_STATUS, F.col("pos")))
                         .over(by_request)))
     final_pos = F.least(F.coalesce(F.col("first_stop"), F.col("n_replies")), F.lit(MAX_ATTEMPTS))
-    return (read.where(F.col("pos") == final_pos)
-            .select(*REQUEST_KEYS, F.col("reply_id").alias("final_reply_id"),
-                    F.col("pos").cast("int").alias("attempts"),
-                    F.col("status").alias("final_status"), "copies"))
+    return read.withColumn("final", F.col("pos") == final_pos)
 
 
-def final_bodies(replies: DataFrame, settled: DataFrame) -> DataFrame:
-    """The body of every request that ended in a 200 reply, with the request's columns.
+def settle_requests(replies: DataFrame) -> DataFrame:
+    """One row per request: its final reply id, status and attempts read."""
+    return (read_in_order(replies).where("final")
+            .select(*REQUEST_KEYS, F.col("reply_id").alias("final_reply_id"),
+                    F.col("pos").cast("int").alias("attempts"), F.col("status").alias("final_status")))
 
-    Only the bodies of replies that were logged more than once are shuffled, to
-    keep one copy.
-    """
-    bodies = (replies.where(F.col("status") == OK_STATUS)
-              .select(*REQUEST_KEYS, F.col("reply_id").alias("final_reply_id"), "body"))
 
-    def of(which: str) -> DataFrame:
-        ids = settled.where((F.col("final_status") == OK_STATUS) & F.expr(which)).select("final_reply_id")
-        return bodies.join(ids, "final_reply_id", "left_semi")
+def final_bodies(replies: DataFrame) -> DataFrame:
+    """The body of every request that ended in a 200 reply, with the request's columns and attempts.
 
-    one_copy = Window.partitionBy("final_reply_id").orderBy("year")
-    repeated = of("copies > 1").withColumn("_copy", F.row_number().over(one_copy)).where("_copy = 1").drop("_copy")
-    return of("copies = 1").unionByName(repeated)
+    A 200 reply is exceptional if it is not final, was logged more than once or is
+    not in the place its attempt number says. If there are few of those, as usual,
+    they are sent to the bodies.
+    """
+    spark = replies.sparkSession
+    plain = F.col("final") & (F.col("copies") == 1) & (F.col("pos") == F.col("attempt"))
+    exceptions = read_in_order(replies).where((F.col("status") == OK_STATUS) & ~plain).select("reply_id", "final", "pos")
+    found = exceptions.limit(FEW + 1).toArrow()
+    if len(found) <= FEW:
+        exceptions = F.broadcast(spark.createDataFrame(found))
+    bodies = replies.where(F.col("status") == OK_STATUS).select("reply_id", *REQUEST_KEYS, "attempt", "body")
+    columns = [*REQUEST_KEYS, F.col("reply_id").alias("final_reply_id"), F.col("attempt").cast("int").alias("attempts"), "body"]
+    usual = bodies.join(exceptions, "reply_id", "left_anti").select(*columns)
+    one_copy = Window.partitionBy("reply_id").orderBy("year")
+    others = (bodies.join(exceptions.where("final"), "reply_id").withColumn("attempt", F.col("pos"))
+              .withColumn("copy", F.row_number().over(one_copy)).where("copy = 1"))
+    return usual.unionByName(others.select(*columns))
 
 
 def final_replies(replies: DataFrame) -> DataFrame:
@@ -68,19 +79,17 @@ def final_replies(replies: DataFrame) -> DataFrame:
     Columns: station_id, datatype, year, final_reply_id, attempts,
     final_status, succeeded, body (null unless succeeded).
     """
-    settled = settle_requests(replies)
-    checked = with_json_object(final_bodies(replies, settled), "body", T.StructType([]), "response")
-    good = checked.where("response is not null").select("final_reply_id", F.lit(True).alias("ok"), "body")
-    # Bodies are too large to be sent to every task, whatever their compressed size says.
-    joined = settled.join(good.hint("merge"), "final_reply_id", "left")
-    return joined.select(*REQUEST_KEYS, "final_reply_id", "attempts", "final_status",
-                         F.coalesce("ok", F.lit(False)).alias("succeeded"), "body")
+    checked = with_json_object(final_bodies(replies), "body", T.StructType([]), "response")
+    good = F.col("response").isNotNull()
+    answered = checked.select(*REQUEST_KEYS, "final_reply_id", "attempts", F.lit(OK_STATUS).alias("final_status"),
+                              good.alias("succeeded"), F.when(good, F.col("body")).alias("body"))
+    refused = settle_requests(replies).where(F.col("final_status") != OK_STATUS)
+    return answered.unionByName(refused.withColumns({"succeeded": F.lit(False), "body": F.lit(None).cast("string")}))
 
 
 def parsed_bodies(replies: DataFrame) -> DataFrame:
     """Successful requests with their final body parsed as (metadata, results)."""
-    bodies = final_bodies(replies, settle_requests(replies))
-    return (with_json_object(bodies, "body", RESPONSE_SCHEMA, "response")
+    return (with_json_object(final_bodies(replies), "body", RESPONSE_SCHEMA, "response")
             .where("response is not null").drop("body"))
 
 

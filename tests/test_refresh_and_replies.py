@@ -131,3 +131,43 @@ def test_recorded_service_answers_each_send_in_order(spark):
     requests = spark.createDataFrame([("A", "TAVG", 2020, n) for n in (1, 2, 3)], "station_id string, datatype string, year int, attempt int")
     got = recorded_service(replies.unionByName(replies))(requests).collect()
     assert {r.attempt: (r.status, r.body) for r in got} == {1: (503, "x"), 2: (200, "{}"), 3: (0, None)}
+
+
+def test_a_stopped_fetch_repeats_one_wave_at_most(spark):
+    from airtrend.sources.fetch import ANSWER, fetch_replies
+    from airtrend.sources.tables import TableStore
+
+    plan = spark.range(40).selectExpr("cast(id as string) as station_id", "'TAVG' as datatype", "2020 as year")
+    store, sent = TableStore(f"{work_root(spark)}/test-{uuid.uuid4().hex[:8]}"), []
+
+    def service(requests):
+        # A made-up service that breaks down when it is asked for the third time.
+        sent.append({r.station_id for r in requests.collect()})
+        if len(sent) == 3:
+            raise ConnectionError("made-up fault")
+        return requests.selectExpr("station_id", "datatype", "year", "attempt", "200 as status", "current_timestamp() as received_at", "'{}' as body").selectExpr(
+            *[c.split()[0] for c in ANSWER.split(", ")])
+
+    for _ in range(2):
+        try:
+            stored = fetch_replies(plan, service, store, wait=0, wave=10)
+        except ConnectionError:
+            assert len(sent) == 3
+    assert stored.count() == 40 and set.union(*sent) == {str(i) for i in range(40)}
+    again = sum(map(len, sent)) - 40
+    assert again == len(sent[2]) < 25
+
+
+def test_bodies_stay_where_they_are(spark):
+    replies = _replies(spark, [("A", 2020, 1, 200, BODY), ("B", 2020, 1, 200, "{}"), ("C", 2020, 1, 200, BODY), ("C", 2020, 2, 200, "{}"), ("D", 2020, 2, 200, BODY)])
+    logged_twice = replies.unionByName(replies.where("station_id = 'B'"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        parsed = rep.parsed_bodies(logged_twice)
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.station_id, r.final_reply_id, r.attempts) for r in parsed.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == [("A", 1, 1), ("B", 2, 1), ("C", 3, 1), ("D", 5, 1)]
+    # Only the exceptional bodies move, to keep one copy of each.
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
