@@ -4,13 +4,15 @@ A bounded sample is halved again and again, which gives lists of equal size and
 their centroids. Every vector goes to its nearest list, and to others whose
 centroid is almost as near, so that vectors at a boundary are found from either
 side. Centroids are searched through a graph in memory. A query reads the lists
-whose distance is within a ratio of the nearest one's.
+whose distance is within a ratio of the nearest one's. If they hold too few
+vectors for it, it reads all lists.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -112,14 +114,16 @@ def with_lists(vectors: DataFrame, centroids: Centroids, width: int, ratio: floa
     return vectors.withColumn("lists", lists("vector"))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int = 128, sample_rows: int = 20_000,
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int | None = None, sample_rows: int = 20_000,
             copies: int = 4, boundary: float = 1.03, probes: int = 48, spread: float = 1.25) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` to each query by cosine, the query's own row left out.
 
     Both have vec_id and vector (array of numbers). Vectors that are null, zero,
     hold a null or a number that is not finite, or have another length than most
-    take no part. Ties go to the smaller vec_id. The lists are laid out on
-    ``sample_rows`` vectors, but hold all. Returns query_id, rank, vec_id, score.
+    take no part. Ties go to the smaller vec_id. By default the number of ``lists``
+    grows with the root of the table. They are laid out on ``sample_rows`` different
+    vectors, more if there are many lists, but hold all. Every query gets ``k``
+    rows, or all candidates if there are fewer. Returns query_id, rank, vec_id, score.
     """
     spark = vectors.sparkSession
     usable = (F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)) & F.exists("vector", lambda x: x != 0))
@@ -132,19 +136,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int = 128
     vectors, queries = (df.where(F.size("vector") == size["size"]) for df in (vectors, queries))
     # Of equal vectors only the smallest ids can be among the nearest.
     same = Window.partitionBy("vector").orderBy("vec_id")
-    distinct = vectors.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")
-    sample = vectors.orderBy(F.xxhash64("vector")).limit(sample_rows).select("vector").collect()
+    distinct = stored(vectors.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1), "vectors")
+    different = distinct.where("copy = 1").select("vector")
+    lists = lists or isqrt(different.count()) // 2
+    sample = different.orderBy(F.xxhash64("vector")).limit(max(sample_rows, SMALLEST * lists)).collect()
     centroids = Centroids.fit(unit(np.array([r["vector"] for r in sample])), lists)
 
     # Lists are searched once, though they are both counted and compared.
-    listed = stored(with_lists(distinct, centroids, copies, boundary), "listed")
-    asked = stored(with_lists(queries, centroids, probes, spread), "asked")
-    # Large lists are split on both sides, and every block of queries meets every block of vectors.
-    sizes = {name: {r["list"]: r["count"] for r in df.select(F.explode("lists").alias("list")).groupBy("list").count().collect()} for name, df in (("listed", listed), ("asked", asked))}
-    blocks = spark.createDataFrame([(i, n // LIST_BLOCK + 1, sizes["asked"].get(i, 0) // QUERY_BLOCK + 1) for i, n in sizes["listed"].items()],
-                                   "list int, of_listed int, of_asked int")
+    listed = stored(with_lists(distinct.drop("copy"), centroids, copies, boundary), "listed")
+
+    def list_sizes(df: DataFrame) -> dict[int, int]:
+        return {r["list"]: r["count"] for r in df.select(F.explode("lists").alias("list")).groupBy("list").count().collect()}
+
+    listed_sizes = list_sizes(listed)
 
-    def blocked(df: DataFrame, own: str, other: str) -> DataFrame:
+    def blocks_for(asked: DataFrame) -> DataFrame:
+        """Large lists are split on both sides, and every block of queries meets every block of vectors."""
+        sizes = list_sizes(asked)
+        return spark.createDataFrame([(i, n // LIST_BLOCK + 1, sizes.get(i, 0) // QUERY_BLOCK + 1) for i, n in listed_sizes.items()],
+                                     "list int, of_listed int, of_asked int")
+
+    def blocked(df: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
         return (df.withColumn("list", F.explode("lists")).join(F.broadcast(blocks), "list")
                 .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"of_{own}")).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"of_{other}") - 1)))
@@ -183,11 +195,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int = 128
                 out.append((query_ids[query[best]], found[best], score[best]))
         return pa.table({name: np.concatenate(x) for name, x in zip(("query_id", "vec_id", "score"), zip(*out))})
 
-    pairs = (blocked(listed, "listed", "asked").cogroup(blocked(asked, "asked", "listed"))
-             .applyInArrow(compare, "query_id long, vec_id long, score double")
-             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def best_of(asked: DataFrame) -> DataFrame:
+        blocks = blocks_for(asked)
+        pairs = (blocked(listed, blocks, "listed", "asked").cogroup(blocked(asked, blocks, "asked", "listed"))
+                 .applyInArrow(compare, "query_id long, vec_id long, score double")
+                 .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        return stored(ranked.select("query_id", "rank", "vec_id", "score"), "found")
+
+    asked = stored(with_lists(queries, centroids, probes, spread), "asked")
+    found = best_of(asked)
+    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    lacking = asked.join(served, "vec_id", "left_anti")
+    if lacking.isEmpty():
+        return found
+    every = F.array(*[F.lit(i) for i in sorted(listed_sizes)])
+    return found.join(served.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(best_of(lacking.withColumn("lists", every)))
 
 
 RESULT = "query_id long, rank int, vec_id long, score double"

@@ -151,3 +151,18 @@ def test_ties_go_to_the_smallest_ids(spark):
     table = spark.createDataFrame(rows[::-1], "vec_id long, vector array<double>")
     found = nearest(table, table.where("vec_id = 1000")).orderBy("rank").collect()
     assert [r["vec_id"] for r in found] == [0, 1, 2, 3, 4]
+
+
+def test_every_query_gets_its_neighbours(spark):
+    # Made up so that the centre of a list lies where no vector is: most vectors stand on a sphere, one query in its middle.
+    rng = np.random.default_rng(5)
+    around = rng.normal(size=(400, 3))
+    around = np.concatenate([around / np.linalg.norm(around, axis=1, keepdims=True), np.zeros((400, 1))], axis=1)
+    rows = [(i, [*map(float, v + [0, 0, 0, 0.1])]) for i, v in enumerate(around)] + [(400, [0.01, 0.0, 0.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    queries = vectors.where("vec_id in (0, 7, 400)")
+    for lists in (None, 6):
+        found = nearest(vectors, queries, lists=lists, copies=1, probes=1).groupBy("query_id").count().collect()
+        assert {r["query_id"]: r["count"] for r in found} == {0: 5, 7: 5, 400: 5}
+    few = nearest(vectors.where("vec_id < 3"), queries).collect()
+    assert sorted((r["query_id"], r["rank"]) for r in few) == [(0, 1), (0, 2), (7, 1), (7, 2), (7, 3), (400, 1), (400, 2), (400, 3)]
