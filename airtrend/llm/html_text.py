@@ -13,7 +13,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
-from itertools import zip_longest
+from itertools import accumulate
+from textwrap import wrap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,8 @@ TABLE_TAGS = {"table", "tr", "tbody", "thead", "tfoot"}
 TABLE_PARTS = {"caption", "tbody", "thead", "tfoot", "tr", "td", "th"}
 #: Columns that a line is indented by at most. Browsers nest no more than 512 elements, so no page is shown with more.
 WIDEST_INDENT = 1024
+#: Characters of a table cell in one line, if other columns follow.
+CELL_WIDTH = 80
 
 #: One attribute: its name and its value. A quote opens a value only right after the equals sign; elsewhere it is an ordinary character.
 ATTRIBUTE = r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+("[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^ \t\n\r\f>"'][^ \t\n\r\f>]*+)?+)?+"""
@@ -52,6 +55,7 @@ ATTRIBUTES = re.compile(ATTRIBUTE)
 TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^ \t\n\r\f/>]*+)((?:[ \t\n\r\f/]++|{ATTRIBUTE})*+)(?:>|\Z)", re.DOTALL)
 #: Only tags with one of these words can hide their element or show it again.
 MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
+SPAN = re.compile("colspan|rowspan", re.IGNORECASE)
 COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Signs for the edge of a block and of a paragraph; neither can stand in a page's text.
@@ -62,6 +66,10 @@ SIGNS = re.compile(f"([{EDGE}{GAP}{ITEM}{LEFT}][ {EDGE}{GAP}{ITEM}{LEFT}]*)")
 MARK = re.compile(r"- |\d+\. ")
 
 
+#: Text of a table cell, and how many columns and rows it takes up.
+Cell = tuple[str, int, int]
+
+
 def visibility(attributes: str) -> tuple[bool, str | None]:
     """Whether a tag's attributes take its element off the page, and the ``visibility`` they give it.
 
@@ -79,16 +87,29 @@ def visibility(attributes: str) -> tuple[bool, str | None]:
     return style.get("display", "none" if "hidden" in values else "") == "none", style.get("visibility")
 
 
+def spans(attributes: str) -> tuple[int, int]:
+    """Columns and rows that a table cell takes up, within the limits that browsers set."""
+    if not SPAN.search(attributes):
+        return 1, 1
+    values: dict[str, str] = {}
+    for name, value in ATTRIBUTES.findall(attributes):
+        values.setdefault(name.lower(), value.strip("\"' "))
+    found = (re.match(r"[0-9]{1,9}", values.get(name, "")) for name in ("colspan", "rowspan"))
+    across, down = (int(number[0]) if number else 1 for number in found)
+    return min(max(across, 1), 1000), min(down, 65534) or 65534  # zero rows: down to the end
+
+
 class Element:
-    __slots__ = ("tag", "hidden", "blank", "parts", "rows", "items")
+    __slots__ = ("tag", "hidden", "blank", "parts", "rows", "items", "span")
 
     def __init__(self, tag: str, hidden: bool, blank: bool, parts: list):
         self.tag = tag
         self.hidden = hidden              # with all it holds
         self.blank = blank                # keeps its place, and elements in it can be visible again
         self.parts = parts                # shared with the parent, but for cells
-        self.rows: list[list[list]] = []  # of a table or its row: the parts of each cell
+        self.rows: list[list[tuple]] = []  # of a table or its row: the parts and the span of each cell
         self.items = 0                    # of a list
+        self.span = (1, 1)                # of a cell
 
 
 def laid_out(text: str) -> str:
@@ -134,10 +155,52 @@ def in_one_line(parts: list) -> str:
     return re.sub("  +", " ", SIGNS.sub(" ", "".join(texts)).strip(" ").replace("\xa0", " "))
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Table rows as lines, each column as wide as its widest cell."""
-    widths = [max(map(len, column)) for column in zip_longest(*rows, fillvalue="")]
-    return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows)
+def grid(rows: list[list[Cell]]) -> list[dict[int, str]]:
+    """Texts of each row by column; cells keep clear of those that reach into their row from above."""
+    placed: list[dict[int, str]] = []
+    covered: dict[int, int] = {}  # columns, and the row in which they are free again
+    for at, row in enumerate(rows):
+        own, column = {}, 0
+        for text, across, down in row:
+            while covered.get(column, 0) > at:
+                column += 1
+            own[column] = text
+            if down > 1:
+                covered |= dict.fromkeys(range(column, column + across), at + down)
+            column += across
+        placed.append(own)
+    return placed
+
+
+def aligned(rows: list[list[Cell]]) -> str:
+    """Table rows as lines, each column as wide as its widest cell.
+
+    Only columns in which a cell begins take up space. A text longer than
+    ``CELL_WIDTH`` goes on in further lines if there are columns after it. Rows in which
+    blanks would far outweigh the text are not aligned.
+    """
+    placed = grid(rows)
+    columns = sorted({column for row in placed for column in row})
+    last = columns[-1] if columns else 0
+    cells = [{c: wrap(t, CELL_WIDTH, break_long_words=False, break_on_hyphens=False) if len(t) > CELL_WIDTH and c != last else [t] for c, t in row.items()} for row in placed]
+    widths = dict.fromkeys(columns, 0)
+    for row in cells:
+        for column, lines in row.items():
+            widths[column] = max(widths[column], min(CELL_WIDTH, max(map(len, lines))))
+    before = dict(zip(columns, accumulate((widths[c] + 2 for c in columns), initial=0)))
+    blanks = sum(before[max(row)] * max(map(len, row.values())) for row in cells if row)
+    if blanks > 1000 + 20 * sum(len(t) + 2 for row in placed for t in row.values()):
+        return "\n".join("  ".join(row.values()) for row in placed)
+    out = []
+    for row in cells:
+        for nth in range(max(map(len, row.values()), default=1)):
+            line = ""
+            for column, lines in row.items():
+                if nth < len(lines) and lines[nth]:
+                    line = line.ljust(before[column]) if len(line) <= before[column] else line + "  "
+                    line += lines[nth]
+            out.append(line)
+    return "\n".join(out)
 
 
 class Page:
@@ -171,6 +234,8 @@ class Page:
         gone, visible = visibility(attributes)
         blank = {"hidden": True, "collapse": True, "visible": False}.get(visible, top.blank)
         own = Element(tag, top.hidden or tag in HIDDEN or gone, blank, [] if tag in ("td", "th") else top.parts)
+        if tag in ("td", "th"):
+            own.span = spans(attributes)
         if tag == "li" and not own.hidden:
             around = self.open[self.nearest(("ul", "ol"))]
             around.items += 1
@@ -208,17 +273,17 @@ class Page:
                 row = self.open[self.nearest(("tr", "table"))]
                 if not row.rows or row.tag == "table":
                     row.rows.append([])
-                row.rows[-1].append(own.parts)
+                row.rows[-1].append((own.parts, *own.span))
             elif own.tag == "tr":
                 self.open[self.nearest(("table",))].rows += own.rows
             elif own.tag == "table":
                 if self.nearest(("td", "th")):
                     # The cell around it is a single line, in which columns cannot be aligned.
                     for row in own.rows:
-                        for cell in row:
+                        for cell, *_ in row:
                             own.parts += [EDGE, cell]
                 else:
-                    rows = aligned([[in_one_line(cell) for cell in row] for row in own.rows])
+                    rows = aligned([[(in_one_line(cell), *span) for cell, *span in row] for row in own.rows])
                     own.parts += [EDGE, rows.replace("\n", EDGE).replace("  ", "\xa0\xa0")]
                 self.edge(own)
             elif own.tag == "li":

@@ -33,6 +33,11 @@ TASK_KEYS = 4_000_000
 GROUP_CHARS = 1 << 22
 #: What a document is to the model: counted, used to learn the weights, or only scored.
 COUNTED, TUNING, SCORED = 0, 1, 2
+#: Tokens that every class of contexts is assumed to have seen besides its own, at the weights of all classes.
+#: They keep an estimate from losing all weight where the tuning texts never needed it.
+ASSUMED = 20
+#: Stands for a missing id while documents are packed.
+NO_ID = -(1 << 63)
 #: The token after the last word; also the context of the first.
 END = np.uint64(0x9E3779B97F4A7C15)
 
@@ -181,38 +186,33 @@ def learn_weights(cells: pd.DataFrame, rounds: int = 60) -> np.ndarray:
     """Mixture weights per context class by expectation-maximisation.
 
     ``cells`` has context, p2, p1, p0 and n: how many held-out tokens had about
-    these estimates. A class without such tokens takes the weights of all.
+    these estimates. Each class starts from the weights of all classes together,
+    which count like ``ASSUMED`` further tokens.
     """
-    weights = np.zeros((65, 3))
-    overall = np.full(3, 1 / 3)
-    for context in (None, *range(65)):
-        own = cells if context is None else cells[cells.context == context]
-        if len(own):
-            p, n, w = own[["p2", "p1", "p0"]].to_numpy(), own.n.to_numpy()[:, None], np.full(3, 1 / 3)
-            for _ in range(rounds):
-                share = p * w
-                w = (n * share / share.sum(axis=1, keepdims=True)).sum(axis=0) / n.sum()
-        else:
-            w = overall * (1, 1, 1) if context else overall * (0, 1, 1) + (0, 0, 1e-9)
-            w = w / w.sum()
-        if context is None:
-            overall = w
-        else:
-            weights[context] = w
-    return weights
+    def fitted(own: pd.DataFrame, start: np.ndarray) -> np.ndarray:
+        p, n, w = own[["p2", "p1", "p0"]].to_numpy(), own.n.to_numpy()[:, None], start
+        for _ in range(rounds if len(own) else 0):
+            share = p * w
+            w = ((n * share / share.sum(axis=1, keepdims=True)).sum(axis=0) + ASSUMED * start) / (n.sum() + ASSUMED)
+        return w
+
+    overall = fitted(cells, np.full(3, 1 / 3))
+    # Nothing is known after a word that was never seen.
+    alone = overall * (0, 1, 1) / overall[1:].sum()
+    return np.stack([fitted(cells[cells.context == context], overall if context else alone) for context in range(65)])
 
 
 def score_texts(documents: DataFrame, trains: Column) -> DataFrame:
     """Log10 probability of each text under the model and under single words alone.
 
     ``documents`` has doc_id and text; ``trains`` says which rows the model learns
-    from. Null and empty texts are the end token alone. Returns doc_id,
+    from. Null and empty texts are the end token alone; ids may be null or repeated. Returns doc_id,
     n_tokens, n_known, train_tokens, base_score and score; an empty table gives
     an empty result, and without any training rows all tokens are unknown.
     """
     spark = documents.sparkSession
     role = F.when(~trains, SCORED).when(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0, TUNING).otherwise(COUNTED)
-    chunks = stored(to_chunks(documents.select(F.col("doc_id").cast("long"), "text", role.cast("int").alias("role"))), "chunks")
+    chunks = stored(to_chunks(documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", role.cast("int").alias("role"))), "chunks")
     sizes = {r["role"]: r["n"] for r in chunks.groupBy("role").agg(F.sum("n_tokens").alias("n")).collect()}
     n_counted, n = sizes.get(COUNTED, 0), sizes.get(COUNTED, 0) + sizes.get(TUNING, 0)
     bits = max(0, (sum(sizes.values()) // TASK_KEYS).bit_length())
@@ -249,7 +249,7 @@ def score_texts(documents: DataFrame, trains: Column) -> DataFrame:
                                     names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return (chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(scores, SCORES)
-            .withColumn("train_tokens", F.lit(n).cast("long")))
+            .withColumns({"doc_id": F.nullif("doc_id", F.lit(NO_ID)), "train_tokens": F.lit(n).cast("long")}))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -179,3 +179,30 @@ def test_byte_tokens_match_the_library_and_round_trip(spark):
     back = df.select("text", decoded(token_ids(F.col("text"), codec), codec).cast("string").alias("back")).collect()
     assert all((r["text"] or "") == r["back"] for r in back)
     assert ByteBpe({bytes([b]): b for b in range(256)}).decode([104, 105]) == b"hi"
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<table><tr><td colspan=2>a<td>b<tr><td>c<td>d<td>e</table>", "a     b\nc  d  e"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td colspan='900'>a<td ROWSPAN=0>b<tr><td colspan=x>c<td colspan=-3>d</table>", "a     b\nc  d"),
+])
+def test_cells_over_several_columns_and_rows(html, text):
+    assert visible_text(html) == text
+
+
+def test_long_cells_take_room_in_proportion():
+    article = " ".join(f"word{i}" for i in range(5_000))
+    rows = "<tr><td>a<td>b" * 900
+    for html in (f"<table><tr><td>{article}<td>x{rows}</table>", f"<table><tr><td>x<td>{article}{rows}</table>",
+                 "<table><tr>" + "<td rowspan=3000>a" * 3000 + "<tr><td>b" * 2999 + "</table>"):
+        text = visible_text(html)
+        assert len(text) < 5 * len(html)
+        assert sorted(text.split()) == sorted(re.sub("<[^>]*>", " ", html).split())
+
+
+def test_an_unseen_word_has_a_bounded_cost(spark):
+    # A made-up corpus in which every word is known, so that tuning never needs the uniform estimate.
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join(f"w{x}" for x in rng.integers(0, 50, 40))) for i in range(300)] + [(300, "w1 w2"), (301, "w1 unseen"), (None, "w1 w2")]
+    found = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.coalesce(F.col("doc_id") < 300, F.lit(False))).collect()}
+    assert found[300] == found[None] and -10 < found[301] - found[300] < 0
