@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +79,25 @@ def weather_station_temperature_join(spark: SparkSession, tables_dir: str) -> Da
             .select("station_id", "site_code", "distance_km", "date", F.col("value").alias("temperature"), "co2_ppm"))
 
 
+def co2_temperature_relation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a station's temperature rises with the nearby concentration once the season is taken out.
+
+    Both are averaged by month, and each month is compared with the station's
+    average for that calendar month.
+    """
+    days = weather_station_temperature_join(spark, tables_dir)
+    months = days.groupBy("station_id", "site_code", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.avg("temperature").alias("temperature"), F.avg("co2_ppm").alias("co2_ppm"))
+    season = Window.partitionBy("station_id", "month")
+    warm, dense = (F.col(c) - F.avg(c).over(season) for c in ("temperature", "co2_ppm"))
+    departures = months.select("station_id", "site_code", warm.alias("warm"), dense.alias("dense"))
+    warm_varies, dense_varies = (F.max(c) > F.min(c) for c in ("warm", "dense"))
+    return departures.groupBy("station_id", "site_code").agg(
+        F.count(F.lit(1)).alias("n_months"),
+        F.when(warm_varies & dense_varies, F.corr("warm", "dense")).alias("correlation"),
+        F.when(dense_varies, F.regr_slope("warm", "dense")).alias("slope"))
+
+
 # Reference SQL (DuckDB, input tables as views) stating which site is paired with each station.
 NEAREST_SITES_SQL = """
 WITH p AS (

@@ -41,6 +41,8 @@ CASES = [
     (monitoring.unit_mix_report, monitoring.UNIT_MIX_REPORT_SQL),
     (monitoring.merge_audit, monitoring.MERGE_AUDIT_SQL),
     (monitoring.missed_runs, monitoring.MISSED_RUNS_SQL),
+    (monitoring.monthly_forecast, monitoring.MONTHLY_FORECAST_SQL),
+    (monitoring.merge_replay, monitoring.MERGE_REPLAY_SQL),
     (monitoring.seasonal_cycle, monitoring.SEASONAL_CYCLE_SQL),
 ]
 

@@ -39,3 +39,15 @@ def test_nearest_site_across_the_date_line_and_at_the_pole(spark):
     got = {r.station_id: (r.site_code, r.distance_km) for r in stations.nearest_sites(places, sites).collect()}
     assert {k: v[0] for k, v in got.items()} == {"W1": "A", "W2": "B", "W5": got["W5"][0]}
     assert got["W5"][0] in ("D", "E") and abs(got["W1"][1] - 22.24) < 0.01 and abs(got["W2"][1] - 22.24) < 0.01
+
+
+def test_temperature_follows_concentration_without_the_season(spark, monkeypatch):
+    from airtrend.plans import stations
+
+    # Made-up days: temperature is twice the concentration's departure plus a season.
+    days = [("S", "C", 1.0, dt.date(2020 + y, m, 1), 10.0 * m + 2 * y * m, 400.0 + y * m) for y in range(2) for m in (1, 2, 3)]
+    days.append(("T", "C", 1.0, dt.date(2020, 1, 1), 5.0, 400.0))
+    joined = spark.createDataFrame(days, "station_id string, site_code string, distance_km double, date date, temperature double, co2_ppm double")
+    monkeypatch.setattr(stations, "weather_station_temperature_join", lambda *_: joined)
+    found = {r.station_id: (r.n_months, r.correlation and round(r.correlation, 9), r.slope and round(r.slope, 9)) for r in stations.co2_temperature_relation(spark, "").collect()}
+    assert found == {"S": (6, 1.0, 2.0), "T": (1, None, None)}
