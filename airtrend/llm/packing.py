@@ -28,10 +28,10 @@ from airtrend.llm.words import groups, ids_by_word
 from airtrend.sources.tables import read_table
 
 #: Words remembered per worker, and characters looked up together. Both only bound memory.
-REMEMBERED = 400_000
-GROUP_CHARS = 1 << 20
+REMEMBERED = 500_000
+GROUP_CHARS = 1 << 21
 #: New words that are tokenized in one call, as one text and each by itself. A call holds all its tokens' texts and places.
-TOGETHER = 10_000
+TOGETHER = 20_000
 ALONE = 1_000
 #: Marks that the vocabulary always parts from letters before them.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
