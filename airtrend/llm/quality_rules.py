@@ -105,19 +105,31 @@ def measures(text: Column, own: Column) -> dict[str, Column]:
     return {name: make(text, own) for name, make in MEASURES.items()}
 
 
-def rule_order(documents: DataFrame, rules: dict[str, Rule], sample_rows: int = 400) -> list[str]:
-    """Rule names by rejections per second of evaluation on a sample.
-
-    The order only decides how fast a verdict is reached. Ties and empty samples
-    keep the given order.
+def rule_order(documents: DataFrame, rules: dict[str, Rule], sample_rows: int = 400, copies: int = 8) -> list[str]:
+    """Rule names by rejections per second of evaluation on a sample of the whole table.
+
+    The texts of the sample are split into words beforehand and repeated, so that
+    evaluating a rule outweighs starting its job. A first run, which also compiles
+    the rule, is not timed, and the time of a run without a rule is taken off. The
+    order only decides how fast a verdict is reached. Ties and empty samples keep
+    the given order.
     """
-    sample = documents.select("text").limit(sample_rows).cache()
-    sample.count()
+    share = min(1.0, sample_rows / max(documents.count(), 1))
+    text, own = F.col("text"), F.col("words")
+    sample = (documents.select("text").sample(share, seed=1).select("text", words(text).alias("words"))
+              .select("*", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy")).cache())
+
+    def timed(rejects: Column) -> tuple[int, float]:
+        rejected = sample.where(rejects)
+        rejected.count()
+        began = time.perf_counter()
+        return rejected.count(), time.perf_counter() - began
+
+    idle = timed(F.col("copy") == 0)[1]
     worth = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.where(rule(measures(F.col("text"), words(F.col("text"))))).count()
-        worth[name] = rejected / max(time.perf_counter() - began, 1e-3)
+        rejected, seconds = timed(rule(measures(text, own)))
+        worth[name] = rejected / max(seconds - idle, 1e-3)
     sample.unpersist()
     return sorted(rules, key=lambda name: -worth[name])
 
@@ -134,8 +146,8 @@ def keep_good(documents: DataFrame, rules: dict[str, Rule] | None = None) -> Dat
     stays empty.
     """
     rules = RULES if rules is None else rules
-    text = documents["text"]
-    return documents.where(rejected_by(measures(text, words(text)), rules, rule_order(documents, rules)).isNull())
+    text, order = documents["text"], rule_order(documents, rules)
+    return documents.where(let(words(text), lambda own: rejected_by(measures(text, own), rules, order)).isNull())
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,23 +9,16 @@ from a few bits per listed key and without a join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from math import ceil, log, log2
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrend.llm.storage import stored
-from airtrend.sources.tables import read_table
 
-HASHES = 5
-BITS_PER_KEY = 8
-
-#: Rules as host and path: a rule holds for its host and all subdomains.
-RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
-#: Sites that are blocked where no rule fits.
-BLOCKED_SITES = [f"{name}.example.{top}" for name in ("adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")
-                 for top in ("com", "net", "org")]
+#: Longs of a filter that one task puts together, half a megabyte.
+PART = 1 << 16
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -46,34 +39,39 @@ def url_keys(host: Column, path: Column, labels: int, depth: int) -> Column:
     return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
 
 
-def positions(key: Column, level: int, bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(bits)) for i in range(HASHES)]
-
-
 class BloomLevel:
     """One filter, as an array of longs that expressions hold as a constant.
 
-    It has BITS_PER_KEY bits for each key put in, so a list of a million keys
-    makes a constant of one megabyte.
+    It is made to accept at most a quarter as many of the ``others`` as it holds
+    keys. So it grows with the keys put in, and only with the logarithm of the
+    others: ten thousand keys among ten billion need 40 kilobytes.
     """
 
-    def __init__(self, keys: DataFrame, n: int, level: int):
-        self.level, words = level, n * BITS_PER_KEY // 64 + 1
+    def __init__(self, keys: DataFrame, n: int, others: int, level: int):
+        self.level, self.hashes = level, 2 + max(0, ceil(log2(max(others, 1) / n)))
+        words = ceil(n * self.hashes / log(2) / 64)
         self.bits = 64 * words
-        spark = keys.sparkSession
-        at = keys.select(F.explode(F.array(*positions(F.col("key"), level, self.bits))).alias("at"))
-        set_bits = at.select(F.floor(F.col("at") / 64).alias("word"), F.expr("shiftleft(1L, cast(at % 64 as int))").alias("own"))
-        filled = set_bits.union(spark.range(words).select("id", F.lit(0).cast("long"))).groupBy("word").agg(F.bit_or("own").alias("own"))
+        at = keys.select(F.explode(F.transform(self.rounds(), lambda i: self.position(F.col("key"), i))).alias("at"))
+        set_bits = at.select(F.shiftright("at", 6).alias("word"), F.expr("shiftleft(1L, cast(at % 64 as int))").alias("own"))
+        filled = set_bits.union(keys.sparkSession.range(words).select("id", F.lit(0).cast("long"))).groupBy("word").agg(F.bit_or("own").alias("own"))
         in_order = F.transform(F.sort_array(F.collect_list(F.struct("word", "own"))), lambda x: x["own"].cast("string"))
-        self.words = filled.agg(F.array_join(in_order, ",")).first()[0]
+        parts = filled.groupBy(F.floor(F.col("word") / PART).alias("part")).agg(F.array_join(in_order, ",").alias("words"))
+        self.words = ",".join(row["words"] for row in parts.orderBy("part").collect())
+
+    def rounds(self) -> Column:
+        return F.sequence(F.lit(1), F.lit(self.hashes))
+
+    def position(self, key: Column, i: Column) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit(self.level), i), F.lit(self.bits))
 
     def accepts(self, key: Column) -> Column:
+        """Whether all bits of a key are set; the first one that is not ends the search."""
         bits = F.split(F.lit(self.words), ",").cast("array<long>")
-        found = [F.getbit(F.get(bits, F.floor(at / 64).cast("int")), (at % 64).cast("int")) == 1 for at in positions(key, self.level, self.bits)]
-        out = found[0]
-        for one in found[1:]:
-            out = out & one
-        return out
+
+        def is_set(at: Column) -> Column:
+            return F.getbit(F.get(bits, F.shiftright(at, 6).cast("int")), (at % 64).cast("int")) == 1
+
+        return F.forall(self.rounds(), lambda i: is_set(self.position(key, i)))
 
 
 class Cascade:
@@ -87,14 +85,15 @@ class Cascade:
                   .union(listed.select("key", F.lit(True), F.lit(False)))
                   .groupBy("key").agg(F.max("listed").alias("listed"), F.max("asked").alias("asked")))
         marked = stored(marked.where("asked").select("key", "listed"), "keys")
-        sides = {True: marked.where("listed"), False: marked.where("not listed")}
+        sides = {own: marked.where(F.col("listed") == own) for own in (True, False)}
+        n = {own: sides[own].count() for own in sides}
         self.levels: list[BloomLevel] = []
-        side, n = True, sides[True].count()
-        while n:
-            self.levels.append(BloomLevel(sides[side], n, len(self.levels)))
+        side = True
+        while n[side]:
+            self.levels.append(BloomLevel(sides[side], n[side], n[not side], len(self.levels)))
             side = not side
             sides[side] = stored(sides[side].where(self.levels[-1].accepts(F.col("key"))), "accepted")
-            n = sides[side].count()
+            n[side] = sides[side].count()
 
     def holds(self, key: Column) -> Column:
         """Whether a key of the universe is listed."""
@@ -104,36 +103,34 @@ class Cascade:
         return answer
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked_sites: Sequence[str]) -> DataFrame:
-    """Add host, path, rule and verdict to ``pages`` (page_id, url).
+def judge_urls(pages: DataFrame, rules: DataFrame, blocked_sites: DataFrame) -> DataFrame:
+    """Host, path, rule and verdict for each of ``pages`` (page_id, url).
 
-    The longest rule whose host and path fit decides; of equally long ones the
-    first in the alphabet. Where none fits, ``rule`` is null, and a url is blocked
-    if its host or a parent of it is among ``blocked_sites``. Urls that are null
-    or have no ``://`` have an empty host and path and are allowed.
+    ``rules`` has a column ``key``, a host and the start of a path such as
+    ``example.com/en/``, and a ``verdict``, allow or block. The longest rule whose
+    host and path fit decides; of equally long ones the first in the alphabet, and
+    block where one rule has both verdicts. Where none fits, ``rule`` is null, and a
+    url is blocked if its host or a parent of it is a ``key`` of ``blocked_sites``.
+    Urls that are null or have no ``://`` have an empty host and path and are
+    allowed. Null keys fit nothing; empty lists allow everything.
     """
-    spark = pages.sparkSession
-    listed = {verdict: [rule for rule, own in rules if own == verdict] for verdict in ("allow", "block")} | {"site": list(blocked_sites)}
-    every = [key for keys in listed.values() for key in keys]
-    labels = max((key.split("/")[0].count(".") + 1 for key in every), default=1)
-    depth = max((key.count("/") for key in every), default=0)
+    every = rules.select("key").union(blocked_sites.select("key"))
+    slashes = F.length("key") - F.length(F.translate("key", "/", ""))
+    most = every.agg(F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\."))), F.max(slashes)).first()
+    labels, depth = (value or 1 for value in most)
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     keyed = parts.withColumn("keys", url_keys(F.col("host"), F.col("path"), labels, depth))
     universe = stored(keyed.select(F.explode("keys").alias("key")).distinct(), "universe")
-    cascades = {name: Cascade(spark.createDataFrame([(key,) for key in keys], "key string"), universe) for name, keys in listed.items()}
+    allowed, blocked = (Cascade(rules.where(F.col("verdict") == verdict), universe) for verdict in ("allow", "block"))
+    sites = Cascade(blocked_sites, universe)
 
-    def longest(name: str) -> Column:
-        fits = F.filter("keys", cascades[name].holds)
+    def longest(cascade: Cascade) -> Column:
+        fits = F.filter("keys", cascade.holds)
         return F.array_min(F.transform(fits, lambda k: F.struct((-F.length(k)).alias("length"), k.alias("key"))))
 
-    found = keyed.select("page_id", "host", "path", longest("allow").alias("allow"), longest("block").alias("block"),
-                         F.exists("keys", cascades["site"].holds).alias("site"))
+    found = keyed.select("page_id", "host", "path", longest(allowed).alias("allow"), longest(blocked).alias("block"),
+                         F.exists("keys", sites.holds).alias("site"))
     best = F.least("allow", "block")
-    blocked = F.when(best.isNull(), F.col("site")).otherwise(best.eqNullSafe(F.col("block")))
-    return found.select("page_id", "host", "path", best["key"].alias("rule"), F.when(blocked, "block").otherwise("allow").alias("verdict"))
-
-
-def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge every page's url by the standing rules and blocked sites."""
-    return judge_urls(read_table(spark, tables_dir, "pages"), RULES, BLOCKED_SITES)
+    stopped = F.when(best.isNull(), F.col("site")).otherwise(best.eqNullSafe(F.col("block")))
+    return found.select("page_id", "host", "path", best["key"].alias("rule"), F.when(stopped, "block").otherwise("allow").alias("verdict"))

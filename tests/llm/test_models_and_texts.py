@@ -16,9 +16,9 @@ from airtrend.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decoded, token_ids
 from airtrend.llm.chat_examples import chat_examples, conversation_digests, example_texts
 from airtrend.llm.html_text import visible_text
 from airtrend.llm.interpolation import score_texts
-from airtrend.llm.quality_rules import MEASURES, keep_good, measures, words
+from airtrend.llm.quality_rules import MEASURES, RULES, document_rules, keep_good, measures, rule_order, words
 from airtrend.llm.quality_votes import quality_score, train_voters
-from airtrend.llm.url_filter import judge_urls
+from airtrend.llm.url_filter import Cascade, judge_urls
 
 
 def test_model_scores_match_counts_and_beat_single_words(spark):
@@ -76,6 +76,20 @@ def test_rules_keep_good_texts_and_their_columns(spark):
     assert keep_good(df.limit(0)).count() == 0
 
 
+def test_rules_that_reject_much_for_little_come_first(spark):
+    short = spark.range(300).select(F.lit("too short").alias("text"))
+    assert rule_order(short, RULES)[0] == "too_short"
+    assert rule_order(short.limit(0), RULES) == list(RULES)
+
+
+def test_document_rules_give_base_and_full_verdict(spark, tmp_path):
+    good = " ".join(f"word{i}" for i in range(60))
+    texts = [good, None, "the same " * 60, good.replace(" ", "%% "), " ".join(f"w{i}" for i in range(19))]
+    spark.createDataFrame([*enumerate(texts), (0, good)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted((r["doc_id"], r["n_words"], r["base_failed"], r["kept"]) for r in document_rules(spark, str(tmp_path)).collect())
+    assert found == [(0, 60, False, True), (0, 60, False, True), (1, 0, True, False), (2, 120, True, False), (3, 60, False, False), (4, 19, True, False)]
+
+
 def test_urls_follow_the_longest_rule_then_the_sites(spark):
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/fr/", "block")]
     expected = {
@@ -85,11 +99,23 @@ def test_urls_follow_the_longest_rule_then_the_sites(spark):
         "http://a.net/frx/": (None, "allow"), "http://x.bad.org/": (None, "block"), "http://bad.org?q": (None, "block"), "no url": (None, "allow"),
     }
     pages = spark.createDataFrame([*enumerate(expected), (99, None), (0, "http://example.com/en/1")], "page_id int, url string")
-    found = judge_urls(pages, rules, ["bad.org"]).collect()
+    lists = spark.createDataFrame(rules, "key string, verdict string"), spark.createDataFrame([("bad.org",), (None,)], "key string")
+    found = judge_urls(pages, *lists).collect()
     urls = dict(enumerate(expected))
     assert len(found) == len(expected) + 2
     for row in found:
         assert (row["rule"], row["verdict"]) == expected.get(urls.get(row["page_id"]), (None, "allow")), urls.get(row["page_id"])
+    assert {r["verdict"] for r in judge_urls(pages, *[x.limit(0) for x in lists]).collect()} == {"allow"}
+    assert judge_urls(pages.limit(0), *lists).count() == 0
+
+
+def test_filters_equal_plain_membership(spark, monkeypatch):
+    monkeypatch.setattr("airtrend.llm.url_filter.PART", 16)     # several parts even for a short list
+    listed = spark.range(0, 60_000, 20).select(F.concat(F.lit("site"), "id", F.lit(".org")).alias("key"))
+    universe = spark.range(1000, 60_000).select("id", F.concat(F.lit("site"), "id", F.lit(".org")).alias("key"))
+    cascade = Cascade(listed.union(listed), universe)
+    assert universe.where(cascade.holds(F.col("key")) != (F.col("id") % 20 == 0)).count() == 0
+    assert len(cascade.levels) > 1 and sum(level.bits for level in cascade.levels) < 15 * 2950
 
 
 def test_chat_examples_train_on_each_reply_alone(spark):
