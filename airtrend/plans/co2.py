@@ -346,7 +346,7 @@ FROM run_log ORDER BY completed_time DESC NULLS FIRST, run_id LIMIT 10
 
 _WINNER_ORDER = ("load_id DESC, co2_emission DESC NULLS LAST, decimal_date DESC NULLS LAST, "
                  "unit DESC NULLS LAST")
-_PPM_CASE = """CASE lower(replace(trim(unit), 'μ', 'µ'))
+PPM_CASE = """CASE lower(replace(trim(unit), 'μ', 'µ'))
   WHEN 'ppm' THEN 1.0 WHEN 'ppb' THEN 0.001 WHEN 'ppt' THEN 0.000001
   WHEN 'µmol/mol' THEN 1.0 WHEN 'umol/mol' THEN 1.0 WHEN 'mol/mol' THEN 1000000.0
   WHEN '%' THEN 10000.0 WHEN 'percent' THEN 10000.0 END"""
@@ -356,7 +356,7 @@ WITH w AS (
   SELECT * FROM co2_staging
   WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND {_REAL_DATE} IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY site_code, year, month, day ORDER BY {_WINNER_ORDER}) = 1),
-p AS (SELECT *, co2_emission * {_PPM_CASE} AS ppm FROM w)
+p AS (SELECT *, co2_emission * {PPM_CASE} AS ppm FROM w)
 SELECT site_code, year, month, count(*) AS n_days, count(ppm) AS n_values, avg(ppm) AS avg_ppm,
        max(ppm) AS max_ppm, min(ppm) AS min_ppm
 FROM p GROUP BY site_code, year, month
@@ -364,7 +364,7 @@ FROM p GROUP BY site_code, year, month
 
 CONVERT_UNITS_SQL = f"""
 SELECT load_id, site_code, year, month, day, co2_emission, unit,
-       co2_emission * {_PPM_CASE} AS value_ppm, ({_PPM_CASE}) IS NOT NULL AS unit_known
+       co2_emission * {PPM_CASE} AS value_ppm, ({PPM_CASE}) IS NOT NULL AS unit_known
 FROM co2_staging
 """
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airtrend.plans import co2, ingest, monitoring, refresh, stations, weather
+from airtrend.plans import co2, ingest, monitoring, refresh, screening, stations, weather
 from airtrend.sources.tables import read_table
 from tests.compare import assert_same
 
@@ -44,6 +44,7 @@ CASES = [
     (monitoring.monthly_forecast, monitoring.MONTHLY_FORECAST_SQL),
     (monitoring.merge_replay, monitoring.MERGE_REPLAY_SQL),
     (monitoring.seasonal_cycle, monitoring.SEASONAL_CYCLE_SQL),
+    (screening.implausible_readings, screening.IMPLAUSIBLE_READINGS_SQL),
 ]
 
 
