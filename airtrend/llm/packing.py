@@ -28,7 +28,7 @@ from airtrend.llm.words import groups, ids_by_word
 from airtrend.sources.tables import read_table
 
 #: Words remembered per worker, and characters looked up together. Both only bound memory.
-REMEMBERED = 500_000
+REMEMBERED = 350_000
 GROUP_CHARS = 1 << 21
 #: New words that are tokenized in one call, as one text and each by itself. A call holds all its tokens' texts and places.
 TOGETHER = 20_000
@@ -68,8 +68,6 @@ class WordIds:
         """Ids of all texts in a row, and where each text's ids begin and end."""
         if self.tokenizer is None:
             self.tokenizer = Tokenizer.from_str(self.spec)
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
         return ids_by_word(pc.replace_substring(texts, "\n", " "), self._ids_of)
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
@@ -87,7 +85,11 @@ class WordIds:
         self._tokenize_letters([x for x in set(stems.values()) if x not in self.known])
         for word, stem in stems.items():
             self.known[word] = self.known[stem] + self.known[word[len(stem):]]
-        return list(map(self.known.__getitem__, words))
+        found = list(map(self.known.__getitem__, words))
+        if len(self.known) > REMEMBERED:
+            # Frequent words are among the latest ones.
+            self.known = {"": b""} | dict(zip(words, found))
+        return found
 
     def _tokenize(self, words: list[str]) -> None:
         for i in range(0, len(words), ALONE):
@@ -134,6 +136,8 @@ def cut_pieces(documents: DataFrame, words: Broadcast, capacity: int, end_id: in
                         rows.append((doc_id, piece, at // 4, size, zlib.crc32(own), part, seen[size]))
                         seen[size] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), COLUMN_TYPES)], names=COLUMN_NAMES)
+                # What Arrow has freed would otherwise stay with the worker, beside the next group's.
+                pa.default_memory_pool().release_unused()
 
     return documents.mapInArrow(cut, PIECES)
 
