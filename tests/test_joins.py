@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtrend.llm.storage import stored
+from airtrend.operators.merge import upsert
+from airtrend.plans.common import inputs
 
 KEYS = ["site_code", "year", "month", "day"]
 
@@ -30,3 +32,8 @@ def is_broadcast(df):
 def test_stored_tables_are_not_sent_whole(spark, readings):
     rows = stored(spark.read.parquet(f"{readings}/co2_harmonized.parquet"), "rows")
     assert not is_broadcast(rows.join(rows.select(*KEYS).distinct(), KEYS))
+
+
+def test_merges_do_not_send_a_table_whole(spark, readings):
+    (rows,) = inputs(spark, readings, "co2_harmonized")
+    assert not is_broadcast(upsert(rows, rows, KEYS, ["co2_emission"], order_by=["co2_emission"]))
