@@ -72,7 +72,7 @@ def weather_station_temperature_join(spark: SparkSession, tables_dir: str) -> Da
     """Daily mean temperature of each station beside the concentration at the nearest measuring site."""
     stations, replies, sites, harmonized = inputs(spark, tables_dir, "weather_stations", "weather_replies", "co2_sites", "co2_harmonized")
     co2 = daily_values(harmonized, ["site_code"], out="co2_ppm").where("co2_ppm is not null")
-    measuring = sites.join(co2.select("site_code"), "site_code", "left_semi")
+    measuring = sites.join(co2.select("site_code").distinct(), "site_code", "left_semi")
     pairs = nearest_sites(stations, measuring)
     temperature = kept_observations(rep.parsed_bodies(replies)).where("datatype = 'TAVG' and value is not null")
     return (temperature.join(pairs, "station_id").join(co2, ["site_code", "date"])
@@ -92,9 +92,11 @@ def co2_temperature_relation(spark: SparkSession, tables_dir: str) -> DataFrame:
     warm, dense = (F.col(c) - F.avg(c).over(season) for c in ("temperature", "co2_ppm"))
     departures = months.select("station_id", "site_code", warm.alias("warm"), dense.alias("dense"))
     warm_varies, dense_varies = (F.max(c) > F.min(c) for c in ("warm", "dense"))
+    # Computed for stations without variation too, so it must not fail there.
+    correlation = F.try_divide(F.covar_pop("warm", "dense"), F.stddev_pop("warm") * F.stddev_pop("dense"))
     return departures.groupBy("station_id", "site_code").agg(
         F.count(F.lit(1)).alias("n_months"),
-        F.when(warm_varies & dense_varies, F.corr("warm", "dense")).alias("correlation"),
+        F.when(warm_varies & dense_varies, correlation).alias("correlation"),
         F.when(dense_varies, F.regr_slope("warm", "dense")).alias("slope"))
 
 

@@ -51,3 +51,11 @@ def test_temperature_follows_concentration_without_the_season(spark, monkeypatch
     monkeypatch.setattr(stations, "weather_station_temperature_join", lambda *_: joined)
     found = {r.station_id: (r.n_months, r.correlation and round(r.correlation, 9), r.slope and round(r.slope, 9)) for r in stations.co2_temperature_relation(spark, "").collect()}
     assert found == {"S": (6, 1.0, 2.0), "T": (1, None, None)}
+
+
+def test_relation_of_a_station_without_variation_is_null(spark, monkeypatch):
+    # Made-up days of one year, so no month departs from its average.
+    days = [("S", "C", 1.0, dt.date(2020, m, 1), 10.0 * m, 400.0 + m) for m in (1, 2, 3)]
+    joined = spark.createDataFrame(days, "station_id string, site_code string, distance_km double, date date, temperature double, co2_ppm double")
+    monkeypatch.setattr(stations, "weather_station_temperature_join", lambda *_: joined)
+    assert [tuple(r) for r in stations.co2_temperature_relation(spark, "").collect()] == [("S", "C", 3, None, None)]
