@@ -140,11 +140,12 @@ def correction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = staging.where(F.col("year").isNotNull() & F.col("month").isNotNull()
                           & F.col("day").isNotNull())
     v = F.col("co2_emission")
-    # Distinct (site-day, load, value) triples first: copies collapse map-side.
-    triples = keyed.select(*STAGING_KEYS, "load_id", "co2_emission").distinct()
-    per_day = triples.groupBy(*STAGING_KEYS).agg(
-        F.count_distinct("load_id").alias("n_loads"),
-        (F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0))).alias("n_values"),
+    # A day's few loads and values are collected beside its first and latest reading, so rows are shuffled once.
+    # Zero has one sign in the set; null and not-a-number count as one value each.
+    numbers = F.collect_set(F.when(~F.isnan(v), v + 0.0))
+    per_day = keyed.groupBy(*STAGING_KEYS).agg(
+        F.size(F.collect_set("load_id")).alias("n_loads"),
+        (F.size(numbers) + F.max(v.isNull().cast("int")) + F.max(F.coalesce(F.isnan(v), F.lit(False)).cast("int"))).alias("n_values"),
         # Lowest load; within it the larger value first, null last.
         F.min(F.struct(F.col("load_id"), v.isNull(), -v, v.alias("v"))).alias("first"),
         # Highest load; within it the larger value first, null last.

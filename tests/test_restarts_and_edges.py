@@ -7,6 +7,7 @@ from airtrend.functions.scalar import to_ppm
 from airtrend.functions.text import is_data_line, number
 from airtrend.operators.guards import require_unique
 from airtrend.plans import ingest, refresh
+from airtrend.plans.co2 import correction_history
 from airtrend.plans.common import job_store
 from airtrend.session import new_run_root
 from airtrend.streaming import changes, latest
@@ -86,3 +87,14 @@ def test_files_with_similar_names_keep_their_own_exports(spark):
     export_csv(spark.createDataFrame(made, "file_path string, line_no int, year int, month int, day int, decimal_date double, co2 double"), out)
     back = spark.read.option("header", True).csv(out)
     assert sorted((r["source"], r["co2"]) for r in back.collect()) == [("f/a b.txt", "1.0"), ("f/a_b.txt", "2.0")]
+
+
+def test_corrections_are_counted_in_one_pass(spark, tmp_path):
+    # Made-up readings: copies, both zeros, a null and values that are no numbers.
+    days = {1: [(1, 5.0), (1, 5.0), (2, 5.0)], 2: [(1, 0.0), (2, -0.0)], 3: [(1, 7.0), (1, None), (3, 6.0)], 4: [(1, float("nan")), (2, float("nan")), (3, 1.0)]}
+    rows = [("S", 2020, 1, day, load, value) for day, readings in days.items() for load, value in readings]
+    spark.createDataFrame(rows, "site_code string, year int, month int, day int, load_id long, co2_emission double").write.parquet(f"{tmp_path}/co2_staging.parquet")
+    history = correction_history(spark, str(tmp_path))
+    assert "Expand" not in history._jdf.queryExecution().executedPlan().toString()
+    found = {r.day: (r.latest_value, r.n_loads, r.n_values) for r in history.collect()}
+    assert found == {3: (6.0, 2, 3), 4: (1.0, 3, 2)}
