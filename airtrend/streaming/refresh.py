@@ -113,9 +113,7 @@ def _changed_days(batch: DataFrame, tables: RefreshTables, folder: str) -> DataF
     its row came from a merge.
     """
     spark, h = batch.sparkSession, tables.harmonized()
-    latest_per_key(batch, STAGING_KEYS, ORDER).write.parquet(f"{folder}/winners")
-    winners = spark.read.parquet(f"{folder}/winners")
-    years = _years(winners)
+    winners, years = latest_per_key(batch, STAGING_KEYS, ORDER), _years(batch)
     prior = (h.read(spark, tables.state, STATE_SCHEMA).where(F.col("year").isin(years))
              .select(*STAGING_KEYS, F.struct(*ORDER).alias("_old"), "inserted"))
     newer = winners.join(prior, STAGING_KEYS, "left").where(F.col("_old").isNull() | (F.struct(*ORDER) > F.col("_old")))

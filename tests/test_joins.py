@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airtrend.llm.storage import stored
 from airtrend.operators.merge import upsert
 from airtrend.plans.common import inputs
+from airtrend.sources.tables import TableStore
 
 KEYS = ["site_code", "year", "month", "day"]
 
@@ -37,3 +38,11 @@ def test_stored_tables_are_not_sent_whole(spark, readings):
 def test_merges_do_not_send_a_table_whole(spark, readings):
     (rows,) = inputs(spark, readings, "co2_harmonized")
     assert not is_broadcast(upsert(rows, rows, KEYS, ["co2_emission"], order_by=["co2_emission"]))
+
+
+def test_joins_with_an_empty_table_are_left_out(spark, tmp_path):
+    days = spark.range(3)
+    empty = TableStore(str(tmp_path)).ensure(spark, "days", days.schema)
+    joined = days.join(empty.withColumn("found", F.lit(True)), "id", "left")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.where("found is null").count() == 3
