@@ -77,23 +77,23 @@ def refreshed_changes(stored: DataFrame, fresh: DataFrame, by: Sequence[str]) ->
     """Changes since the day before and the week before, after some days got new values.
 
     ``stored`` has the series keys, date, value and the columns of ``CHANGES`` as
-    they were, ``fresh`` the keys, date and value of new or corrected days. Each
-    day passes its value on to itself and to the days one and seven later. Only
-    days that are reached by a fresh value are computed anew; the others keep
-    what was stored.
+    they were, ``fresh`` the keys, date and value of new or corrected days. Only
+    days that are reached by a fresh value are computed anew; the others keep what
+    was stored. A year's days meet once, with the week before them, which is
+    passed on to the next year.
     """
     known = stored.select(*by, "date", F.struct(F.lit(False).alias("fresh"), "value").alias("at"), F.struct(*CHANGES).alias("before"))
     corrected = fresh.select(*by, "date", F.struct(F.lit(True).alias("fresh"), "value").alias("at"))
-    passed = (known.unionByName(corrected, allowMissingColumns=True)
-              .withColumn("lag", F.explode(F.array(*map(F.lit, (0, 1, 7)))))
-              .withColumn("date", F.date_add("date", F.col("lag"))))
+    years = F.array_distinct(F.array(F.year("date"), F.year(F.date_add("date", 7))))
+    days = (known.unionByName(corrected, allowMissingColumns=True).withColumn("in_year", F.explode(years)).repartition(*by, "in_year")
+            .groupBy(*by, "in_year", "date").agg(F.max("at").alias("own"), F.max("before").alias("before")))
 
-    def at(lag: int, column: str = "at") -> Column:
-        return F.max(F.when(F.col("lag") == lag, F.col(column)))
+    def ago(n: int) -> Column:
+        return F.max("own").over(_series_window([*by, "in_year"]).rangeBetween(-n, -n))
 
-    days = passed.groupBy(*by, "date").agg(
-        at(0).alias("own"), at(1).alias("day_ago"), at(7).alias("week_ago"), at(0, "before").alias("before"), F.bool_or("at.fresh").alias("reached"))
+    days = days.select("*", ago(1).alias("day_ago"), ago(7).alias("week_ago")).where(F.year("date") == F.col("in_year"))
     value, day_ago, week_ago = (F.col(f"{c}.value") for c in ("own", "day_ago", "week_ago"))
+    reached = F.col("own.fresh") | F.coalesce("day_ago.fresh", F.lit(False)) | F.coalesce("week_ago.fresh", F.lit(False))
     anew = [value - day_ago, pct_change(value, day_ago), pct_change(value, week_ago)]
-    return days.where("own is not null").select(*by, "date", value.alias("value"), *[
-        F.when(F.col("reached"), c).otherwise(F.col(f"before.{name}")).alias(name) for name, c in zip(CHANGES, anew)])
+    return days.select(*by, "date", value.alias("value"), *[
+        F.when(reached, c).otherwise(F.col(f"before.{name}")).alias(name) for name, c in zip(CHANGES, anew)])

@@ -33,7 +33,7 @@ def _years(dates: DataFrame, *days: int) -> list[int]:
 
 
 def _dates(changed: DataFrame) -> DataFrame:
-    return changed.select(*STAGING_KEYS, calendar_date().alias("date")).where("date is not null")
+    return changed.select(*STAGING_KEYS, "co2_emission", calendar_date().alias("date")).where("date is not null")
 
 
 def _with_year(daily: DataFrame) -> DataFrame:
@@ -60,12 +60,14 @@ def build_daily(harmonized: DataFrame, store: TableStore) -> None:
 
 
 def update_daily(harmonized: DataFrame, changed: DataFrame, store: TableStore) -> None:
-    """Compute changed days anew, and the days one and seven later, also across the year's end."""
+    """Compute changed days anew, and the days one and seven later, also across the year's end.
+
+    A merge gives all rows of a site-day the same reading, which so is the day's mean.
+    """
     dates = _dates(changed)
     read, written = _years(dates, -7, 0, 7), _years(dates, 0, 7)
-    readings = harmonized.where(F.col("year").isin(_years(dates, 0))).join(dates.select(*STAGING_KEYS), STAGING_KEYS, "left_semi")
     stored = store.read(changed.sparkSession, DAILY).where(F.col("year").isin(read))
-    days = _with_year(refreshed_changes(stored, daily_values(readings, SITE), SITE))
+    days = _with_year(refreshed_changes(stored, dates.select(*SITE, "date", F.col("co2_emission").alias("value")), SITE))
     store.overwrite_partitions(days.where(F.col("year").isin(written)), DAILY)
 
 

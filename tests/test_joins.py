@@ -7,6 +7,7 @@ from airtrend.llm.storage import stored
 from airtrend.operators.merge import upsert
 from airtrend.plans.common import inputs
 from airtrend.sources.tables import TableStore
+from airtrend.streaming.derived import DAILY, build_daily, update_daily
 
 KEYS = ["site_code", "year", "month", "day"]
 
@@ -46,3 +47,16 @@ def test_joins_with_an_empty_table_are_left_out(spark, tmp_path):
     joined = days.join(empty.withColumn("found", F.lit(True)), "id", "left")
     assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
     assert joined.where("found is null").count() == 3
+
+
+def test_corrections_reach_the_next_week_without_reading_the_others(spark, tmp_path):
+    store = TableStore(str(tmp_path))
+    days = [("S", 2020, 12, 25, 10.0), ("S", 2020, 12, 31, 20.0), ("S", 2021, 1, 1, 30.0), ("S", 2021, 1, 7, 40.0)]
+    schema = "site_code string, year int, month int, day int, co2_emission double"
+    build_daily(spark.createDataFrame(days, schema), store)
+    changed = spark.createDataFrame([("S", 2020, 12, 31, 25.0)], schema)
+    # The merged readings are not needed, so an empty table stands for them.
+    update_daily(changed.limit(0), changed, store)
+    found = {str(r.date): (r.value, r.daily_change, r.daily_pct_change, r.weekly_pct_change) for r in store.read(spark, DAILY).collect()}
+    assert found == {"2020-12-25": (10.0, None, None, None), "2020-12-31": (25.0, None, None, None),
+                     "2021-01-01": (30.0, 5.0, 20.0, 200.0), "2021-01-07": (40.0, None, None, 60.0)}
