@@ -1,10 +1,8 @@
 """Turn conversations into training examples, one for each assistant reply.
 
-A conversation is rendered once, turn by turn. An example is a reply with
-everything before it: its context is the rendered conversation up to
-``reply_start``, and only the text up to ``reply_end`` is trained on. So examples
-share their context instead of repeating it, and a long conversation costs its own
-length, not its square. ``example_texts`` writes examples out where that is wanted.
+An example is a reply with everything said before it, rendered turn by turn. Only
+the reply's own span is trained on, so each reply is learned once, although it also
+stands in the context of the replies after it.
 """
 
 from __future__ import annotations
@@ -14,17 +12,15 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrend.sources.tables import read_table
-
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 #: Strings with a meaning to chat templates; none is left whole inside a text.
 CONTROL = [TURN_START, TURN_END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"]
 #: Splits a control string after its first character; a backslash of the text is doubled.
 BREAK = "\\"
-TURN = re.compile(re.escape(TURN_START) + r"((?:\\.|[^\\\n])*)\n(.*)" + re.escape(TURN_END) + r"\n", re.DOTALL)
+TURN = re.compile(re.escape(TURN_START) + r"((?:\\.|[^\\\n])*)\n(.*?)" + re.escape(TURN_END) + r"\n", re.DOTALL)
 
 
 def escaped(text: Column) -> Column:
@@ -39,51 +35,48 @@ def unescaped(text: str) -> str:
 
 
 def chat_examples(turns: DataFrame) -> DataFrame:
-    """Render each turn and mark the examples.
+    """Expand each assistant turn into an example with its whole context.
 
     ``turns`` has conv_id, turn, role and text. Turns are taken in order of
     ``turn`` (null first, ties by role and text); a null role or text is empty and
-    repeated rows are repeated turns. Returns, for each turn, conv_id, position
-    (from 1), rendered and start (characters of the conversation before it).
-    Assistant turns also have example (from 1), reply_start and reply_end; for
-    other turns these are null. An empty table gives an empty result.
+    repeated rows are repeated turns. Returns, for each reply, conv_id, example (from
+    1), text (the rendered conversation up to and with the reply), reply_start and
+    reply_end (the characters of the text to train on). A conversation that does not
+    end with a reply has one more row, with its whole text and the rest null: nothing
+    in it is trained on. An empty table gives an empty result.
     """
     role, text = (escaped(F.coalesce(F.col(c), F.lit(""))) for c in ("role", "text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A line break in a role would end it early, so it stands after a backslash.
     head = F.concat(F.lit(TURN_START), F.replace(role, F.lit("\n"), F.lit(BREAK + "\n")), F.lit("\n"))
-    rendered = turns.select("conv_id", "turn", "role", "text", head.alias("head"), text.alias("body"))
-    rendered = rendered.select("conv_id", "turn", "role", "text", F.length("head").alias("skip"), F.length("body").alias("size"),
-                               F.concat("head", "body", F.lit(TURN_END + "\n")).alias("rendered"))
-    placed = rendered.select("conv_id", F.row_number().over(order).alias("position"), "rendered", "skip", "size",
-                             F.coalesce(F.sum(F.length("rendered")).over(before), F.lit(0)).alias("start"),
-                             (F.col("role") == "assistant").alias("reply"),
-                             F.sum((F.col("role") == "assistant").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("number"))
-    of_reply = {"example": F.col("number"), "reply_start": F.col("start") + F.col("skip"), "reply_end": F.col("start") + F.col("skip") + F.col("size")}
-    return placed.select("conv_id", "position", "rendered", "start", *[F.when(F.col("reply"), c).alias(name) for name, c in of_reply.items()])
+    rendered = turns.select("conv_id", "turn", "role", "text", F.col("role").eqNullSafe("assistant").alias("reply"), F.length(text).alias("size"),
+                            F.concat(head, text, F.lit(TURN_END + "\n")).alias("rendered"))
+    said = rendered.select("conv_id", "reply", "size", F.collect_list("rendered").over(upto).alias("said"),
+                           F.count_if("reply").over(upto).alias("number"), F.lead(F.lit(True)).over(order).isNull().alias("last"))
+    whole = said.where("reply or last").select("conv_id", "reply", "size", "number", F.array_join("said", "").alias("text"))
+    end = F.length("text") - len(TURN_END + "\n")
+    of_reply = {"reply_start": end - F.col("size"), "reply_end": end}
+    return whole.select("conv_id", F.when(F.col("reply"), F.col("number")).alias("example"), "text",
+                        *[F.when(F.col("reply"), c).alias(name) for name, c in of_reply.items()])
 
 
 def example_texts(examples: DataFrame) -> DataFrame:
-    """Write examples out in full: conv_id, example, context and reply.
-
-    Contexts repeat what stands before, so this is meant for conversations of
-    ordinary length, such as one batch of training.
-    """
-    upto = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    whole = examples.withColumn("whole", F.array_join(F.collect_list("rendered").over(upto), "")).where("example is not null")
-    return whole.select("conv_id", "example", F.expr("substring(whole, 1, cast(reply_start as int))").alias("context"),
-                        F.expr("substring(whole, cast(reply_start as int) + 1, cast(reply_end - reply_start as int))").alias("reply"))
+    """Split each example into what is given and what is learned: conv_id, example, context and reply."""
+    return examples.where("example is not null").select(
+        "conv_id", "example", F.expr("substring(text, 1, reply_start)").alias("context"),
+        F.expr("substring(text, reply_start + 1, reply_end - reply_start)").alias("reply"))
 
 
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_examples long"
 
 
 def read_back(examples: DataFrame) -> DataFrame:
-    """Parse rendered conversations again and digest what they hold, one row per conversation.
+    """Parse examples again and digest what they hold, one row per conversation.
 
-    Turns stream through in order, so a conversation of any length needs the
-    memory of one batch.
+    Takes the rows as ``chat_examples`` gives them, those of a conversation together
+    and in order. Each one goes on where the one before it ended, so every turn is
+    parsed once.
     """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now: list | None = None
@@ -96,17 +89,18 @@ def read_back(examples: DataFrame) -> DataFrame:
         schema = pa.schema([(c.split()[0], pa.int64() if c.endswith("long") else pa.string()) for c in DIGESTS.split(", ")])
         for batch in batches:
             done = []
-            for conv_id, rendered, start, reply_start, reply_end in zip(*(c.to_pylist() for c in batch.columns)):
+            for i in range(batch.num_rows):
+                conv_id, text, reply_start, reply_end = (c[i].as_py() for c in batch.columns)
                 if now is None or now[0] != conv_id:
                     if now:
                         done.append(row())
                     now = [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
-                role, text = TURN.fullmatch(rendered).groups()
-                now[1] += 1
-                now[2].update(f"{unescaped(role)}\n{unescaped(text)}\n".encode())
-                now[5] += len(rendered)
+                for turn in TURN.finditer(text, now[5]):
+                    now[1] += 1
+                    now[2].update(f"{unescaped(turn[1])}\n{unescaped(turn[2])}\n".encode())
+                now[5] = len(text)
                 if reply_start is not None:
-                    trained = unescaped(rendered[reply_start - start:reply_end - start])
+                    trained = unescaped(text[reply_start:reply_end])
                     now[3] += len(trained)
                     now[4].update(trained.encode())
                     now[6] += 1
@@ -114,9 +108,7 @@ def read_back(examples: DataFrame) -> DataFrame:
         if now:
             yield pa.RecordBatch.from_pylist([row()], schema=schema)
 
-    parts = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (examples.select(F.col("conv_id").cast("long"), "rendered", "start", "reply_start", "reply_end", "position")
-            .repartition(parts, "conv_id").sortWithinPartitions("conv_id", "position").drop("position").mapInArrow(digest, DIGESTS))
+    return examples.select(F.col("conv_id").cast("long"), "text", "reply_start", "reply_end").mapInArrow(digest, DIGESTS)
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

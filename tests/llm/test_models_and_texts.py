@@ -136,6 +136,15 @@ def test_chat_examples_train_on_each_reply_alone(spark):
     assert conversation_digests(df.limit(0)).count() == 0
 
 
+def test_each_reply_is_an_example_with_its_whole_context(spark):
+    # Made-up turns.
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"), (1, 4, "user", "e")]
+    rows = chat_examples(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    said = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in turns]
+    assert [(r["example"], r["text"]) for r in rows] == [(1, "".join(said[:2])), (2, "".join(said[:4])), (None, "".join(said))]
+    assert [r["text"][r["reply_start"]:r["reply_end"]] for r in rows[:2]] == ["b", "d"] and rows[2]["reply_start"] is None
+
+
 @pytest.mark.parametrize(("html", "text"), [
     (None, ""), ("", ""), ("a<p>b<p>c &amp; d", "a\n\nb\n\nc & d"), ("<ul><li>a<li>b<ol><li>x</ol></ul>", "- a\n- b\n  1. x"),
     ("<table><tr><th>Name<th>No<tr><td>apple pie<td>3</table>", "Name       No\napple pie  3"),
