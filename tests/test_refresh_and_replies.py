@@ -171,3 +171,11 @@ def test_bodies_stay_where_they_are(spark):
     assert got == [("A", 1, 1), ("B", 2, 1), ("C", 3, 1), ("D", 5, 1)]
     # Only the exceptional bodies move, to keep one copy of each.
     assert "LeftAnti" in plan and "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_observations_are_stored_compressed(spark, tmp_path):
+    flat = rep.flatten_observations(rep.parsed_bodies(_replies(spark, [(s, 2020, 1, 200, BODY) for s in "ABCDEFGH"])))
+    rep.write_observations(flat, f"{tmp_path}/json")
+    assert spark.read.json(f"{tmp_path}/json").count() == flat.count() > 0
+    written = [f for f in tmp_path.glob("json/part-*")]
+    assert written and all(f.suffix == ".gz" for f in written)
