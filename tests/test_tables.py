@@ -175,3 +175,16 @@ def test_daily_update_loads_each_file_once(spark):
     assert daily_values(raw.within("harmonized").read(spark, "co2_harmonized"), ["site_code"]).count() == 3
     states = [r.state for r in co2.recent_runs(spark, folder, store=store).collect()]
     assert states == ["SUCCEEDED"] * 5
+
+
+def test_partitions_are_written_without_a_shuffle(spark):
+    store = job_store(spark)
+    spark.sparkContext.setJobGroup(store.root, "write")
+    try:
+        store.replace(spark.range(0, 100, 1, 4).selectExpr("id", "id % 3 as year"), "t", ["year"])
+    finally:
+        spark.sparkContext.setJobGroup("others", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(store.root)]
+    assert stages and max(stages) == 1
+    assert store.read(spark, "t").where("year = 1").count() == 33
