@@ -24,7 +24,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,24 +106,25 @@ def _key_cond(keys):
     return cond
 
 
-def _changed_days(batch: DataFrame, tables: RefreshTables, folder: str) -> DataFrame:
-    """Winners of the batch that are newer than what was merged before, written to ``folder``.
+def _matched(batch: DataFrame, tables: RefreshTables, folder: str) -> DataFrame:
+    """The target rows of the batch's years beside newer readings of their site-days, written to ``folder``.
 
-    ``_insert`` tells whether the target lacks the site-day, ``_was_inserted`` whether
-    its row came from a merge.
+    Winners of the batch count if they are newer than what was merged before; these
+    rows have ``_new``. Rows without ``_old`` are missing in the target. The target may
+    repeat a site-day, so ``_first`` marks one of its rows. All that a merge writes
+    follows from these rows, so readings and target are shuffled only here.
     """
     spark, h = batch.sparkSession, tables.harmonized()
     winners, years = latest_per_key(batch, STAGING_KEYS, ORDER), _years(batch)
     prior = (h.read(spark, tables.state, STATE_SCHEMA).where(F.col("year").isin(years))
-             .select(*STAGING_KEYS, F.struct(*ORDER).alias("_old"), "inserted"))
-    newer = winners.join(prior, STAGING_KEYS, "left").where(F.col("_old").isNull() | (F.struct(*ORDER) > F.col("_old")))
-    target_keys = (tables.read_target(spark).where(F.col("year").isin(years))
-                   .select(*STAGING_KEYS).distinct().withColumn("_has_target", F.lit(True)))
-    changed = (newer.join(target_keys, STAGING_KEYS, "left")
-               .withColumn("_insert", F.col("_has_target").isNull())
-               .withColumn("_was_inserted", F.coalesce(F.col("inserted"), F.col("_has_target").isNull())))
-    changed.write.parquet(f"{folder}/changed")
-    return spark.read.parquet(f"{folder}/changed")
+             .select(*STAGING_KEYS, F.struct(*ORDER).alias("_merged"), "inserted"))
+    newer = (winners.join(prior, STAGING_KEYS, "left").where(F.col("_merged").isNull() | (F.struct(*ORDER) > F.col("_merged")))
+             .select(*STAGING_KEYS, *[F.col(c).alias(f"_new_{c}") for c in ORDER], "inserted", F.lit(True).alias("_new")))
+    repeats = Window.partitionBy(*STAGING_KEYS).orderBy("day")
+    target = (tables.read_target(spark).where(F.col("year").isin(years))
+              .select("*", F.lit(True).alias("_old"), (F.row_number().over(repeats) == 1).alias("_first")))
+    target.join(newer, STAGING_KEYS, "full").write.parquet(f"{folder}/matched")
+    return spark.read.parquet(f"{folder}/matched")
 
 
 def _years(days: DataFrame) -> list[int]:
@@ -131,25 +132,23 @@ def _years(days: DataFrame) -> list[int]:
     return [r[0] for r in days.select("year").distinct().collect()]
 
 
-def _merged(target: DataFrame, changed: DataFrame) -> DataFrame:
-    """Target rows with the changed readings, and new rows; ``_hit`` is true, false or, for new rows, null."""
-    upd = changed.where(~F.col("_insert")).select(
-        *STAGING_KEYS, F.col("co2_emission").alias("_new_v"), F.col("decimal_date").alias("_new_dd"),
-        F.col("_was_inserted").alias("_ours"), F.lit(True).alias("_m"))
-    joined = target.join(upd, STAGING_KEYS, "left")
-    hit = F.col("_m").isNotNull()
-    merged_old = joined.select(
-        "site_code", "year", "month", "day",
-        F.when(hit & F.col("_ours"), F.col("_new_dd")).otherwise(F.col("decimal_date")).alias("decimal_date"),
-        F.when(hit, F.col("_new_v")).otherwise(F.col("co2_emission")).alias("co2_emission"),
-        F.when(hit, normalize(F.col("_new_v"), REFERENCE_PPM)).otherwise(F.col("normalized_co2"))
-        .alias("normalized_co2"),
-        hit.alias("_hit"))
-    inserts = changed.where(F.col("_insert")).select(
-        "site_code", "year", "month", "day", "decimal_date", "co2_emission",
-        normalize(F.col("co2_emission"), REFERENCE_PPM).alias("normalized_co2"),
-        F.lit(None).cast("boolean").alias("_hit"))
-    return merged_old.unionByName(inserts)
+def _merged(matched: DataFrame) -> DataFrame:
+    """The target with new readings and new rows; ``_hit`` is true, false or, for new rows, null."""
+    new, old = F.col("_new").isNotNull(), F.col("_old").isNotNull()
+    # A target row keeps its own decimal date unless it came from a merge.
+    ours = ~old | (new & F.coalesce("inserted", F.lit(False)))
+    return matched.select(
+        *STAGING_KEYS,
+        F.when(ours, F.col("_new_decimal_date")).otherwise(F.col("decimal_date")).alias("decimal_date"),
+        F.when(new, F.col("_new_co2_emission")).otherwise(F.col("co2_emission")).alias("co2_emission"),
+        F.when(new, normalize(F.col("_new_co2_emission"), REFERENCE_PPM)).otherwise(F.col("normalized_co2")).alias("normalized_co2"),
+        F.when(old, new).alias("_hit"))
+
+
+def _changed_days(matched: DataFrame) -> DataFrame:
+    """One row per site-day with a newer reading; ``inserted`` tells whether its target row comes from a merge."""
+    return matched.where(F.col("_new") & F.coalesce("_first", F.lit(True))).select(
+        *STAGING_KEYS, *[F.col(f"_new_{c}").alias(c) for c in ORDER], F.coalesce("inserted", F.col("_old").isNull()).alias("inserted"))
 
 
 def _merge(batch: DataFrame, tables: RefreshTables, folder: str) -> tuple[int, int]:
@@ -157,19 +156,19 @@ def _merge(batch: DataFrame, tables: RefreshTables, folder: str) -> tuple[int, i
     spark, h = batch.sparkSession, tables.harmonized()
     keyed = _key_cond(["year", "month", "day"])
     h.append(batch.where(~keyed).select(*STAGING_SCHEMA.fieldNames()), tables.quarantine)
-    changed = _changed_days(batch.where(keyed), tables, folder)
+    matched = _matched(batch.where(keyed), tables, folder)
+    changed = _changed_days(matched)
     years = _years(changed)
     if not years:
         return 0, 0
     counts = Observation("merge")
-    merged = _merged(tables.read_target(spark).where(F.col("year").isin(years)), changed).observe(
+    merged = _merged(matched.where(F.col("year").isin(years))).observe(
         counts, F.count_if(F.col("_hit").isNull()).alias("inserted"), F.count_if(F.col("_hit")).alias("updated"))
     h.overwrite_partitions(merged.select(*HARMONIZED_COLUMNS), tables.target)
 
     state = h.read(spark, tables.state, STATE_SCHEMA).where(F.col("year").isin(years))
     h.overwrite_partitions(
-        state.join(changed.select(*STAGING_KEYS), STAGING_KEYS, "left_anti")
-        .unionByName(changed.select(*STAGING_KEYS, *ORDER, F.col("_was_inserted").alias("inserted"))), tables.state)
+        state.join(changed.select(*STAGING_KEYS), STAGING_KEYS, "left_anti").unionByName(changed), tables.state)
 
     for name, table in derived.TABLES.items():
         if tables.analytics().exists(spark, name):

@@ -188,3 +188,16 @@ def test_partitions_are_written_without_a_shuffle(spark):
     stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(store.root)]
     assert stages and max(stages) == 1
     assert store.read(spark, "t").where("year = 1").count() == 33
+
+
+def test_a_merge_shuffles_readings_only_to_match_them(spark, tmp_path):
+    tables = merging.RefreshTables(job_store(spark))
+    # The target repeats a site-day, which stays two rows but is one changed day.
+    merging.initialize(spark, tables, spark.createDataFrame([("S", 2024, 1, 1, 2024.0, 400.0, 1.0)] * 2, HARMONIZED_SCHEMA))
+    now = dt.datetime(2024, 1, 5)
+    batch = spark.createDataFrame([(1, "S", "f", now, 2024, 1, day, 2024.1, 420.0, None) for day in (1, 2)], STAGING_SCHEMA)
+    matched = merging._matched(batch, tables, str(tmp_path))
+    target, changed = merging._merged(matched), merging._changed_days(matched)
+    assert values(target, "day", "decimal_date", "normalized_co2", "_hit") == [(1, 2024.0, 1.05, True)] * 2 + [(2, 2024.1, 1.05, None)]
+    assert values(changed, "day", "load_id", "inserted") == [(1, 1, False), (2, 1, True)]
+    assert not any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in (target, changed))
