@@ -82,7 +82,9 @@ def update_trend(harmonized: DataFrame, changed: DataFrame, store: TableStore) -
     readings = harmonized.where(F.col("year").isin(years)).join(touched, ["site_code", "year"], "left_semi")
     trend = store.read(changed.sparkSession, TREND)
     kept = trend.join(touched, ["site_code", "year"], "left_anti").select("site_code", "year", "annual_mean", "n_days")
-    store.replace(trend_of_years(kept.unionByName(annual_means(daily_values(readings, SITE), SITE)), SITE), TREND)
+    # The join has brought each site-year together, so its days need not be shuffled again.
+    fresh = annual_means(daily_values(readings, ["site_code", "year"]), SITE)
+    store.replace(trend_of_years(kept.unionByName(fresh), SITE), TREND)
 
 
 @dataclass(frozen=True)

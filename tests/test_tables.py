@@ -1,6 +1,7 @@
 """Tables that change at once, and merges that go on from what is stored."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,3 +202,25 @@ def test_a_merge_shuffles_readings_only_to_match_them(spark, tmp_path):
     assert values(target, "day", "decimal_date", "normalized_co2", "_hit") == [(1, 2024.0, 1.05, True)] * 2 + [(2, 2024.1, 1.05, None)]
     assert values(changed, "day", "load_id", "inserted") == [(1, 1, False), (2, 1, True)]
     assert not any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in (target, changed))
+
+
+def test_a_trend_update_shuffles_changed_years_once(spark):
+    written = []
+
+    class Store:
+        def read(self, spark, name):
+            return spark.createDataFrame([("S", 2023, 400.0, 1)], "site_code string, year int, annual_mean double, n_days long")
+
+        def replace(self, df, name):
+            written.append(df)
+
+    readings = spark.createDataFrame([("S", 2024, 1, day, 2024.0, 400.0 + day, 1.0) for day in (1, 1, 4)], HARMONIZED_SCHEMA)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        derived.update_trend(readings, readings, Store())
+        plan = written[0]._jdf.queryExecution().executedPlan().toString()
+        assert values(written[0], "year", "annual_mean", "n_days") == [(2023, 400.0, 1), (2024, 402.5, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(site_code" in plan and not re.search(r"hashpartitioning\([^)]*\bdate#", plan)
