@@ -56,7 +56,7 @@ def update_monthly(harmonized: DataFrame, changed: DataFrame, store: TableStore)
 def build_daily(harmonized: DataFrame, store: TableStore) -> None:
     values = daily_values(harmonized, SITE)
     nothing = harmonized.sparkSession.createDataFrame([], "site_code string, date date, value double, " + ", ".join(f"{c} double" for c in CHANGES))
-    store.replace(_with_year(refreshed_changes(nothing, values, SITE)), DAILY, ["year"])
+    store.replace(_with_year(refreshed_changes(nothing, values, SITE)), DAILY, ["year"], gather=False)
 
 
 def update_daily(harmonized: DataFrame, changed: DataFrame, store: TableStore) -> None:
@@ -68,7 +68,7 @@ def update_daily(harmonized: DataFrame, changed: DataFrame, store: TableStore) -
     read, written = _years(dates, -7, 0, 7), _years(dates, 0, 7)
     stored = store.read(changed.sparkSession, DAILY).where(F.col("year").isin(read))
     days = _with_year(refreshed_changes(stored, dates.select(*SITE, "date", F.col("co2_emission").alias("value")), SITE))
-    store.overwrite_partitions(days.where(F.col("year").isin(written)), DAILY)
+    store.overwrite_partitions(days.where(F.col("year").isin(written)), DAILY, gather=False)
 
 
 def build_trend(harmonized: DataFrame, store: TableStore) -> None:

@@ -82,7 +82,7 @@ def initialize(spark: SparkSession, tables: RefreshTables, harmonized: DataFrame
     with tables.store.together(spark) as store:
         own = replace(tables, store=store)
         if not own.harmonized().exists(spark, own.target):
-            own.harmonized().replace(harmonized.select(*HARMONIZED_COLUMNS), own.target, ["year"])
+            own.harmonized().replace(harmonized.select(*HARMONIZED_COLUMNS), own.target, ["year"], gather=False)
         own.harmonized().ensure(spark, own.state, STATE_SCHEMA, ["year"])
         own.harmonized().ensure(spark, own.quarantine, STAGING_SCHEMA)
         _follow_other_jobs(spark, own)
@@ -164,11 +164,11 @@ def _merge(batch: DataFrame, tables: RefreshTables, folder: str) -> tuple[int, i
     counts = Observation("merge")
     merged = _merged(matched.where(F.col("year").isin(years))).observe(
         counts, F.count_if(F.col("_hit").isNull()).alias("inserted"), F.count_if(F.col("_hit")).alias("updated"))
-    h.overwrite_partitions(merged.select(*HARMONIZED_COLUMNS), tables.target)
+    h.overwrite_partitions(merged.select(*HARMONIZED_COLUMNS), tables.target, gather=False)
 
     state = h.read(spark, tables.state, STATE_SCHEMA).where(F.col("year").isin(years))
     h.overwrite_partitions(
-        state.join(changed.select(*STAGING_KEYS), STAGING_KEYS, "left_anti").unionByName(changed), tables.state)
+        state.join(changed.select(*STAGING_KEYS), STAGING_KEYS, "left_anti").unionByName(changed), tables.state, gather=False)
 
     for name, table in derived.TABLES.items():
         if tables.analytics().exists(spark, name):

@@ -182,7 +182,7 @@ def test_partitions_are_written_without_a_shuffle(spark):
     store = job_store(spark)
     spark.sparkContext.setJobGroup(store.root, "write")
     try:
-        store.replace(spark.range(0, 100, 1, 4).selectExpr("id", "id % 3 as year"), "t", ["year"])
+        store.replace(spark.range(0, 100, 1, 4).selectExpr("id", "id % 3 as year"), "t", ["year"], gather=False)
     finally:
         spark.sparkContext.setJobGroup("others", "")
     tracker = spark.sparkContext.statusTracker()
