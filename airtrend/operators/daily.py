@@ -77,23 +77,27 @@ def refreshed_changes(stored: DataFrame, fresh: DataFrame, by: Sequence[str]) ->
     """Changes since the day before and the week before, after some days got new values.
 
     ``stored`` has the series keys, date, value and the columns of ``CHANGES`` as
-    they were, ``fresh`` the keys, date and value of new or corrected days. Only
-    days that are reached by a fresh value are computed anew; the others keep what
-    was stored. A year's days meet once, with the week before them, which is
-    passed on to the next year.
+    they were, ``fresh`` the keys, date and value of new or corrected days; several
+    values of a day are averaged. Only days that are reached by a fresh value are
+    computed anew; the others keep what was stored. A year's days meet once, with the
+    week before them, which is passed on to the next year.
     """
-    known = stored.select(*by, "date", F.struct(F.lit(False).alias("fresh"), "value").alias("at"), F.struct(*CHANGES).alias("before"))
-    corrected = fresh.select(*by, "date", F.struct(F.lit(True).alias("fresh"), "value").alias("at"))
+    known = stored.select(F.lit(False).alias("fresh"), *by, "date", "value", *CHANGES)
+    corrected = fresh.select(F.lit(True).alias("fresh"), *by, "date", "value")
     years = F.array_distinct(F.array(F.year("date"), F.year(F.date_add("date", 7))))
+    # Rows are shuffled with plain columns, which take less room than structs.
     days = (known.unionByName(corrected, allowMissingColumns=True).withColumn("in_year", F.explode(years)).repartition(*by, "in_year")
-            .groupBy(*by, "in_year", "date").agg(F.max("at").alias("own"), F.max("before").alias("before")))
+            .groupBy(*by, "in_year", "date").agg(
+                F.max("fresh").alias("fresh"), F.avg(F.when(F.col("fresh"), F.col("value"))).alias("mean"),
+                F.max(F.when(~F.col("fresh"), F.col("value"))).alias("known"), *[F.max(c).alias(c) for c in CHANGES])
+            .withColumn("own", F.struct("fresh", F.when(F.col("fresh"), F.col("mean")).otherwise(F.col("known")).alias("value"))))
 
     def ago(n: int) -> Column:
         return F.max("own").over(_series_window([*by, "in_year"]).rangeBetween(-n, -n))
 
     days = days.select("*", ago(1).alias("day_ago"), ago(7).alias("week_ago")).where(F.year("date") == F.col("in_year"))
     value, day_ago, week_ago = (F.col(f"{c}.value") for c in ("own", "day_ago", "week_ago"))
-    reached = F.col("own.fresh") | F.coalesce("day_ago.fresh", F.lit(False)) | F.coalesce("week_ago.fresh", F.lit(False))
+    reached = F.col("fresh") | F.coalesce("day_ago.fresh", F.lit(False)) | F.coalesce("week_ago.fresh", F.lit(False))
     anew = [value - day_ago, pct_change(value, day_ago), pct_change(value, week_ago)]
     return days.select(*by, "date", value.alias("value"), *[
-        F.when(reached, c).otherwise(F.col(f"before.{name}")).alias(name) for name, c in zip(CHANGES, anew)])
+        F.when(reached, c).otherwise(F.col(name)).alias(name) for name, c in zip(CHANGES, anew)])

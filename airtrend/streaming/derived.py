@@ -2,7 +2,8 @@
 
 Each table knows how to be computed from the whole harmonized table and how to
 be brought up to date after a merge, given the site-days whose reading changed.
-A merge updates those tables that the store has.
+A merge updates those tables that the store has, in the order of ``TABLES``, so
+that a table can follow from one before it.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrend.functions.dates import calendar_date
 from airtrend.operators.daily import CHANGES, daily_values, refreshed_changes
 from airtrend.operators.stats import annual_means, monthly_stats, trend_of_years
-from airtrend.operators.winners import STAGING_KEYS
+from airtrend.operators.winners import STAGING_KEYS, latest_per_key
 from airtrend.sources.tables import TableStore
 
 SITE = ["site_code"]
@@ -25,6 +26,9 @@ DAILY_COLUMNS = [*SITE, "date", "value", *CHANGES]
 
 MONTHLY, DAILY, TREND = "monthly_co2", "daily_changes", "annual_trend"
 
+# Marks the readings that a merge has changed.
+CHANGED = "changed"
+
 
 def _years(dates: DataFrame, *days: int) -> list[int]:
     """Years of the dates shifted by each number of days: a short list, bounded by the calendar."""
@@ -45,16 +49,23 @@ def build_monthly(harmonized: DataFrame, store: TableStore) -> None:
 
 
 def update_monthly(harmonized: DataFrame, changed: DataFrame, store: TableStore) -> None:
-    """Compute the months of changed days anew and keep the others."""
-    months = changed.select(*MONTH).distinct()
-    years = [r[0] for r in months.select("year").distinct().collect()]
-    fresh = monthly_stats(harmonized.where(F.col("year").isin(years)).join(months, MONTH, "left_semi"), SITE)
-    kept = store.read(changed.sparkSession, MONTHLY).where(F.col("year").isin(years)).join(months, MONTH, "left_anti")
-    store.overwrite_partitions(kept.unionByName(fresh), MONTHLY)
+    """Compute the months of changed days anew and keep the others.
+
+    The readings tell themselves whether they changed, so they are shuffled once and
+    need no join with the changed months.
+    """
+    years = [r[0] for r in changed.select("year").distinct().collect()]
+    touched = F.max(CHANGED).over(Window.partitionBy(*MONTH)).alias("touched")
+    readings = harmonized.where(F.col("year").isin(years)).select(*MONTH, "co2_emission", touched).where("touched")
+    fresh = monthly_stats(readings, SITE).withColumn("fresh", F.lit(True))
+    kept = store.read(changed.sparkSession, MONTHLY).where(F.col("year").isin(years)).withColumn("fresh", F.lit(False))
+    statistics = [c for c in fresh.columns if c not in (*MONTH, "fresh")]
+    months = latest_per_key(kept.unionByName(fresh), MONTH, ["fresh"], statistics).drop("fresh")
+    store.overwrite_partitions(months, MONTHLY)
 
 
 def build_daily(harmonized: DataFrame, store: TableStore) -> None:
-    values = daily_values(harmonized, SITE)
+    values = harmonized.select(*SITE, calendar_date().alias("date"), F.col("co2_emission").alias("value")).where("date is not null")
     nothing = harmonized.sparkSession.createDataFrame([], "site_code string, date date, value double, " + ", ".join(f"{c} double" for c in CHANGES))
     store.replace(_with_year(refreshed_changes(nothing, values, SITE)), DAILY, ["year"], gather=False)
 
@@ -72,7 +83,10 @@ def update_daily(harmonized: DataFrame, changed: DataFrame, store: TableStore) -
 
 
 def build_trend(harmonized: DataFrame, store: TableStore) -> None:
-    store.replace(trend_of_years(annual_means(daily_values(harmonized, SITE), SITE), SITE), TREND)
+    """Average the stored days if the store has them, else the readings."""
+    spark = harmonized.sparkSession
+    days = store.read(spark, DAILY) if store.exists(spark, DAILY) else daily_values(harmonized, SITE)
+    store.replace(trend_of_years(annual_means(days, SITE), SITE), TREND)
 
 
 def update_trend(harmonized: DataFrame, changed: DataFrame, store: TableStore) -> None:
@@ -87,6 +101,22 @@ def update_trend(harmonized: DataFrame, changed: DataFrame, store: TableStore) -
     store.replace(trend_of_years(kept.unionByName(fresh), SITE), TREND)
 
 
+def follow_trend(harmonized: DataFrame, changed: DataFrame, store: TableStore) -> None:
+    """Update the trend from the stored days if the store has them, else from the readings.
+
+    The stored days of a site-year lie in one file, so they are averaged before the
+    shuffle. All site-years of the changed years are.
+    """
+    spark = changed.sparkSession
+    if not store.exists(spark, DAILY):
+        update_trend(harmonized, changed, store)
+        return
+    in_changed_years = F.col("year").isin(_years(_dates(changed), 0))
+    kept = store.read(spark, TREND).where(~in_changed_years).select("site_code", "year", "annual_mean", "n_days")
+    fresh = annual_means(store.read(spark, DAILY).where(in_changed_years), SITE)
+    store.replace(trend_of_years(kept.unionByName(fresh), SITE), TREND)
+
+
 @dataclass(frozen=True)
 class Derived:
     build: Callable[[DataFrame, TableStore], None]
@@ -96,7 +126,7 @@ class Derived:
 TABLES = {
     MONTHLY: Derived(build_monthly, update_monthly),
     DAILY: Derived(build_daily, update_daily),
-    TREND: Derived(build_trend, update_trend),
+    TREND: Derived(build_trend, follow_trend),
 }
 
 

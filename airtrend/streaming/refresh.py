@@ -170,9 +170,10 @@ def _merge(batch: DataFrame, tables: RefreshTables, folder: str) -> tuple[int, i
     h.overwrite_partitions(
         state.join(changed.select(*STAGING_KEYS), STAGING_KEYS, "left_anti").unionByName(changed), tables.state, gather=False)
 
+    readings = _merged(matched).select(*HARMONIZED_COLUMNS, F.coalesce("_hit", F.lit(True)).alias(derived.CHANGED))
     for name, table in derived.TABLES.items():
         if tables.analytics().exists(spark, name):
-            table.update(tables.read_target(spark), changed, tables.analytics())
+            table.update(readings, changed, tables.analytics())
     tables.store.set_note("merged", h.version(spark, tables.target))
     return counts.get["inserted"], counts.get["updated"]
 

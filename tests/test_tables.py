@@ -224,3 +224,48 @@ def test_a_trend_update_shuffles_changed_years_once(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "hashpartitioning(site_code" in plan and not re.search(r"hashpartitioning\([^)]*\bdate#", plan)
+
+
+class Written:
+    """Keeps what would be written; all its tables read as the given one."""
+
+    def __init__(self, stored=None):
+        self.stored = stored
+
+    def read(self, spark, name):
+        return self.stored
+
+    def replace(self, df, *_, **__):
+        self.df = df
+
+    overwrite_partitions = replace
+
+    def plan(self):
+        return self.df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_changes_are_built_with_one_shuffle(spark):
+    store = Written()
+    derived.build_daily(target(spark, (day(0), 10.0), (day(0), 20.0), (day(1), 30.0), (day(2), None)), store)
+    assert values(store.df, "date", "value", "daily_change") == [(day(0), 15.0, None), (day(1), 30.0, 15.0), (day(2), None, None)]
+    assert store.plan().count("Exchange ") == 1
+
+
+def test_only_changed_months_are_computed_anew_and_without_a_join(spark):
+    # The stored means are made up, so that a month computed anew shows.
+    store = Written(spark.createDataFrame([("S", 2023, m, -1.0, -1.0, -1.0, 1) for m in (11, 12)],
+                                          "site_code string, year int, month int, avg_co2 double, max_co2 double, min_co2 double, n_rows long"))
+    readings = target(spark, (dt.date(2023, 11, 5), 10.0), (day(0), 20.0), (day(1), 40.0)).withColumn(derived.CHANGED, F.col("co2_emission") == 40)
+    derived.update_monthly(readings, readings.where(derived.CHANGED), store)
+    assert values(store.df, "month", "avg_co2", "n_rows") == [(11, -1.0, 1), (12, 30.0, 2)]
+    assert "Join" not in store.plan()
+
+
+def test_a_trend_follows_from_the_stored_days(spark):
+    store = job_store(spark).within("analytics")
+    derived.build_missing(spark, store, target(spark, (dt.date(2022, 1, 1), 5.0), (day(0), 10.0), (day(1), 20.0)), (derived.DAILY, derived.TREND))
+    changed = target(spark, (day(1), 30.0))
+    # No readings are needed, so an empty table stands for them.
+    for name in (derived.DAILY, derived.TREND):
+        derived.TABLES[name].update(changed.limit(0), changed, store)
+    assert values(store.read(spark, derived.TREND), "year", "annual_mean", "change_from_prev") == [(2022, 5.0, None), (2023, 20.0, 15.0)]
